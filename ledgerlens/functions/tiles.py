@@ -75,3 +75,22 @@ def assign_tiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[Column]]], t
         out = global_rank(out, order, "_rank")
         out = out.withColumn(name, tile_of_rank(F.col("_rank"), total, tiles)).drop("_rank")
     return out
+
+
+def rank_within(df: DataFrame, group: str, order: Sequence[Column], rank_col: str = "rank",
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """Add ``rank_col``, the 0-based position of each row within its ``group`` value
+    in ``order`` (a total order). Groups may be few and huge (such as a binary
+    label), so large inputs rank globally by (group, order) and subtract each
+    group's start, taken from a table with one row per group."""
+    n = df.count()
+    if n <= single_task_rows:
+        w = Window.partitionBy(group).orderBy(*order)
+        return df.withColumn(rank_col, F.row_number().over(w) - 1)
+    ranked = global_rank(df, [F.col(group).asc(), *order], "_grank")
+    sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_gn"))
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(group, F.coalesce(F.sum("_gn").over(before), F.lit(0)).alias("_gstart"))
+    return (ranked.join(F.broadcast(starts), group)
+            .withColumn(rank_col, F.col("_grank") - F.col("_gstart"))
+            .drop("_grank", "_gstart"))
