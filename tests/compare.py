@@ -21,10 +21,6 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v else v
-    if isinstance(v, float):
-        return round(v, 9) if math.isfinite(v) else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -32,8 +28,15 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = round(x, 6)
+        elif isinstance(x, tuple):
+            x = str(x)
+        out.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(out)
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -44,16 +47,22 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
+def same_value(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, decimal.Decimal) or isinstance(b, decimal.Decimal):
+        return a == b
+    return a == b
+
+
 def assert_same(df, con, sql: str, ordered: bool = False, float_tol: float = 1e-9):
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     if not ordered:
-        got, want = sorted(got, key=_key), sorted(want, key=_key)
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     for g, w in zip(got, want):
         assert len(g) == len(w), (g, w)
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=float_tol, abs_tol=float_tol), (g, w)
-            else:
-                assert a == b, (g, w)
+        assert same_value(g, w, float_tol), (g, w)
