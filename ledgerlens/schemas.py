@@ -128,15 +128,15 @@ SIGN_UP_CHANNELS = ("organic", "referral", "ads_google", "ads_twitter", "kol")
 DEVICES = ("web", "ios", "android")
 
 
-def conform_table(df: DataFrame, table: str) -> DataFrame:
+def conform_table(df: DataFrame, table: str, apply_defaults: bool = True) -> DataFrame:
     """Give ``df`` the declared schema of ``table``.
 
     Columns come out in declared order with declared types; a declared column
     that is absent is filled with its default (or NULL), and columns outside the
-    schema are dropped. Declared defaults also replace NULLs.
+    schema are dropped. With ``apply_defaults``, declared defaults also replace NULLs.
     """
     schema = SCHEMAS[table]
-    defaults = DEFAULTS.get(table, {})
+    defaults = DEFAULTS.get(table, {}) if apply_defaults else {}
     present = set(df.columns)
     cols: list[Column] = []
     for field in schema.fields:
