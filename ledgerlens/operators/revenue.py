@@ -73,3 +73,20 @@ def channel_roi(users: DataFrame, trades: DataFrame) -> DataFrame:
         money("_fee").alias("fee"),
         ratio_half_up("_fee", "users", 2).alias("fee_per_user"))
         .orderBy(F.col("fee_per_user").desc(), "channel"))
+
+
+def fee_rate_audit(trades: DataFrame, users: DataFrame, rates: DataFrame) -> DataFrame:
+    """Distinct trades of known accounts whose fee differs from amount x the account's
+    VIP tier rate rounded half up to 8 decimals: ``trade_id, user_id, vip_level,
+    amount, fee, expected_fee, fee_diff``.
+
+    ``rates`` is the small ``(vip_level, rate)`` table; the account join happens after
+    the trades are de-duplicated.
+    """
+    u = users.select("user_id", "vip_level").join(F.broadcast(rates), "vip_level", "left")
+    t = distinct_trades(trades).where(F.col("user_id").isNotNull()).select("trade_id", "user_id", "amount", "fee")
+    expected = F.round(F.col("amount") * F.col("rate"), 8).cast("decimal(20,8)")
+    checked = t.join(u, "user_id").withColumn("expected_fee", expected)
+    return (checked.where(F.col("expected_fee").isNull() | (F.col("fee") != F.col("expected_fee")))
+            .select("trade_id", "user_id", "vip_level", "amount", "fee", "expected_fee",
+                    (F.col("fee") - F.col("expected_fee")).alias("fee_diff")))

@@ -162,3 +162,9 @@ AUDITED_TABLES = ("dim_user", "dim_asset", "fact_trade", "fact_order", "fact_dep
 def source_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return quality.source_constraint_audit({name: t.read(name) for name in AUDITED_TABLES})
+
+
+def fee_rate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trades billed at a fee other than their account's tier rate."""
+    t = SourceTables(spark, source_dir)
+    return revenue.fee_rate_audit(t.trades, t.users, market.fee_rate_table(spark))
