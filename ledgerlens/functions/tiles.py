@@ -61,15 +61,17 @@ def assign_tiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[Column]]], t
     """Add one tile column per ``(name, order)`` in ``specs``.
 
     Rows are numbered in each total ``order`` and cut into ``tiles`` groups of
-    equal size (larger ones first), exactly as SQL ``NTILE``.
+    equal size (larger ones first), exactly as SQL ``NTILE``. The input is
+    checkpointed once, so its upstream aggregation runs once for the count and
+    every ordering.
     """
-    n = df.count()
+    checkpoint_root(df.sparkSession)
+    out = df.checkpoint(eager=True)
+    n = out.count()
     if n <= single_task_rows:
-        out = df
         for name, order in specs:
             out = out.withColumn(name, F.ntile(tiles).over(Window.orderBy(*order)))
         return out
-    out = df.checkpoint(eager=True)
     total = F.lit(n).cast("long")
     for name, order in specs:
         out = global_rank(out, order, "_rank")
@@ -83,6 +85,8 @@ def rank_within(df: DataFrame, group: str, order: Sequence[Column], rank_col: st
     in ``order`` (a total order). Groups may be few and huge (such as a binary
     label), so large inputs rank globally by (group, order) and subtract each
     group's start, taken from a table with one row per group."""
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     n = df.count()
     if n <= single_task_rows:
         w = Window.partitionBy(group).orderBy(*order)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.rounding import half_up_double, ratio_half_up
 from ledgerlens.functions.tiles import SINGLE_TASK_ROWS, rank_within
-from ledgerlens.operators.common import distinct_trades
+from ledgerlens.operators.common import distinct_rows, trader_trades
 from ledgerlens.schemas import normalized
 
 NUMERIC_FEATURES = ("kyc_level", "vip_level", "account_age_days", "trades", "gmv", "fee",
@@ -46,12 +46,13 @@ def churn_features(users: DataFrame, trades: DataFrame, logins: DataFrame, cash:
     Missing counts and sums are 0; recency without trades is 999.
     """
     day = _as_date(as_of)
-    t = (distinct_trades(trades).where(F.col("user_id").isNotNull()).groupBy("user_id")
+    t = (trader_trades(trades, ["amount", "fee", "ts"]).groupBy("user_id")
          .agg(F.count(F.lit(1)).alias("trades"), F.sum("amount").alias("gmv"),
               F.sum("fee").alias("fee"), F.count_distinct(F.to_date("ts")).alias("active_days"),
               F.max(F.to_date("ts")).alias("_last")))
     lg = logins.groupBy("user_id").agg(F.count_distinct("id").alias("logins"))
-    dep = (cash.where(normalized("direction") == "DEPOSIT").dropDuplicates(["id"]).groupBy("user_id")
+    dep = (distinct_rows(cash.where(normalized("direction") == "DEPOSIT"), "id", ["user_id", "amount_usd"])
+           .groupBy("user_id")
            .agg(F.count(F.lit(1)).alias("deposit_cnt"), F.sum("amount_usd").alias("deposit_usd")))
     u = users.select("user_id", "kyc_level", "vip_level", "reg_channel", "reg_time")
     j = u.join(t, "user_id", "left").join(lg, "user_id", "left").join(dep, "user_id", "left")

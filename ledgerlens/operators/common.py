@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_trades(trades: DataFrame) -> DataFrame:
-    """One row per trade_id. Repeated rows are identical copies, so any copy will do.
+def distinct_rows(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key``, keeping ``columns`` (all columns when omitted).
 
-    Shuffles on trade_id, a high-cardinality key, so a heavy account cannot skew it.
+    Rows equal in the key are identical copies, so a DISTINCT over the key and the
+    kept columns leaves exactly one row per key. Unlike keeping the first of each
+    key, it runs as a hash aggregate whatever the column types (no sort), combines
+    copies before the shuffle, and lets the scan read only the kept columns.
     """
-    return trades.dropDuplicates(["trade_id"])
+    cols = [key] + [c for c in (columns or df.columns) if c != key]
+    return df.select(*cols).distinct()
+
+
+def distinct_trades(trades: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per trade_id (see :func:`distinct_rows`); the shuffle is on the
+    high-cardinality trade key, so a heavy account cannot skew it."""
+    return distinct_rows(trades, "trade_id", columns)
 
 
-def trader_trades(trades: DataFrame) -> DataFrame:
+def trader_trades(trades: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct trades that name a trader (NULL user ids dropped)."""
-    return distinct_trades(trades.where(F.col("user_id").isNotNull()))
+    cols = None if columns is None else ["user_id", *[c for c in columns if c != "user_id"]]
+    return distinct_trades(trades.where(F.col("user_id").isNotNull()), cols)
 
 
 def user_trade_totals(trades: DataFrame) -> DataFrame:
@@ -25,7 +38,7 @@ def user_trade_totals(trades: DataFrame) -> DataFrame:
     Aggregates before any join, so each account leaves one row however many
     trades it holds (partial aggregation runs before the shuffle).
     """
-    return (trader_trades(trades)
+    return (trader_trades(trades, ["amount", "fee", "ts"])
             .groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("trades"),
                  F.sum("amount").alias("gmv"),
@@ -34,6 +47,13 @@ def user_trade_totals(trades: DataFrame) -> DataFrame:
                  F.count_distinct(F.to_date("ts")).alias("active_days")))
 
 
+def with_total(grouped: DataFrame, col: str, total_col: str) -> DataFrame:
+    """Add the grand total of ``col`` over a grouped result (a handful of rows: one
+    per asset, segment or status), computed once with an unpartitioned window so the
+    upstream plan is not evaluated a second time."""
+    return grouped.withColumn(total_col, F.sum(col).over(Window.partitionBy()))
+
+
 def user_days(trades: DataFrame) -> DataFrame:
     """Distinct (user_id, act_day) pairs of trading activity; repeats do not matter."""
     return (trades.where(F.col("user_id").isNotNull())

@@ -26,7 +26,7 @@ def conversion_funnel(users: DataFrame, cash: DataFrame, trades: DataFrame,
            .select("user_id").distinct()
            .select("user_id", F.lit(0).alias("reg"), F.lit(1).alias("dep"),
                    F.lit(0).cast("long").alias("n")))
-    trd = (trader_trades(trades).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    trd = (trader_trades(trades, []).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
            .select("user_id", F.lit(0).alias("reg"), F.lit(0).alias("dep"), "n"))
     per_user = (reg.unionByName(dep).unionByName(trd)
                 .groupBy("user_id")

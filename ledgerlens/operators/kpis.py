@@ -12,7 +12,7 @@ from ledgerlens.operators.common import distinct_trades
 def overview_kpis(users: DataFrame, trades: DataFrame) -> DataFrame:
     """One row: registered users, distinct trades, total volume and fees (2dp)."""
     u = users.agg(F.count(F.lit(1)).alias("total_users"))
-    t = distinct_trades(trades).agg(
+    t = distinct_trades(trades, ["amount", "fee"]).agg(
         F.count(F.lit(1)).alias("total_trades"),
         money(F.sum("amount")).alias("total_gmv_usdt"),
         money(F.sum("fee")).alias("total_fee_revenue"))
@@ -35,7 +35,7 @@ def dau_summary(dau: DataFrame) -> DataFrame:
 
 def monthly_active_users(trades: DataFrame) -> DataFrame:
     """Per month: distinct traders and distinct-trade volume per trader (2dp)."""
-    per_month = (distinct_trades(trades)
+    per_month = (distinct_trades(trades, ["user_id", "amount", "ts"])
                  .groupBy(F.date_format("ts", "yyyy-MM").alias("ym"))
                  .agg(F.count_distinct("user_id").alias("mau"),
                       F.sum("amount").alias("gmv")))

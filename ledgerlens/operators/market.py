@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.common import distinct_trades
 from ledgerlens.operators.orders import latest_order_versions
 from ledgerlens.schemas import normalized
 
@@ -57,7 +58,7 @@ def daily_ohlcv(trades: DataFrame) -> DataFrame:
     traded asset does not land its rows on one task.
     """
     order_key = F.struct("ts", "trade_id")
-    bars = (trades.dropDuplicates(["trade_id"])
+    bars = (distinct_trades(trades, ["base_asset_id", "ts", "price", "qty"])
             .groupBy(F.col("base_asset_id").alias("asset_id"), F.to_date("ts").alias("kline_date"))
             .agg(F.min_by("price", order_key).alias("open"),
                  F.max("price").alias("high"), F.min("price").alias("low"),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import ratio_half_up
+from ledgerlens.operators.common import with_total
 from ledgerlens.schemas import normalized
 
 ORDER_COLUMNS = ("order_id", "user_id", "base_asset_id", "side", "price", "qty",
@@ -16,13 +17,13 @@ def latest_order_versions(versions: DataFrame) -> DataFrame:
     """One row per order_id: its version with the greatest update_ts, with side and
     status trimmed and upper-cased.
 
-    ``max_by`` aggregates partially before the shuffle, so repeated or replayed
-    versions and heavy accounts cost little.
+    Versions of one order have distinct update times and equal ones are copies, so
+    the newest row is well defined. The first-row filter becomes a per-task group
+    limit before the shuffle, so replayed versions cost little.
     """
-    payload = F.struct(*[F.col(c) for c in ORDER_COLUMNS if c != "order_id"])
-    latest = (versions.groupBy("order_id")
-              .agg(F.max_by(payload, F.col("update_ts")).alias("_v"))
-              .select("order_id", "_v.*"))
+    newest = Window.partitionBy("order_id").orderBy(F.col("update_ts").desc())
+    latest = (versions.withColumn("_rn", F.row_number().over(newest))
+              .where(F.col("_rn") == 1).drop("_rn"))
     return latest.select(*[
         normalized(c).alias(c) if c in ("side", "status") else F.col(c) for c in ORDER_COLUMNS])
 
@@ -41,9 +42,8 @@ def status_counts(current: DataFrame) -> DataFrame:
 
 def order_status_mix(orders: DataFrame) -> DataFrame:
     """Current status of every order as counts and shares (1dp), by count descending."""
-    counts = status_counts(latest_order_versions(orders.select("order_id", *[
-        c for c in ORDER_COLUMNS if c != "order_id"])))
-    total = counts.agg(F.sum("cnt").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
+    latest = latest_order_versions(orders.select(*ORDER_COLUMNS))
+    counts = status_counts(latest.select("status"))
+    return (with_total(counts, "cnt", "_total")
             .select("status", "cnt", ratio_half_up("cnt", "_total", 1, 100).alias("pct"))
             .orderBy(F.col("cnt").desc(), "status"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import half_up, money, ratio_half_up
-from ledgerlens.operators.common import distinct_trades, user_trade_totals
+from ledgerlens.operators.common import distinct_trades, trader_trades, user_trade_totals, with_total
 from ledgerlens.schemas import normalized
 
 
@@ -17,14 +17,13 @@ def _asset_fees(trades: DataFrame, assets: DataFrame) -> DataFrame:
     Trades are reduced to one row per asset before meeting the asset table, so
     the join and the share window see a handful of rows.
     """
-    per_asset = (distinct_trades(trades).groupBy("base_asset_id")
+    per_asset = (distinct_trades(trades, ["base_asset_id", "amount", "fee"]).groupBy("base_asset_id")
                  .agg(F.count(F.lit(1)).alias("trades"),
                       F.sum("amount").alias("_gmv"), F.sum("fee").alias("_fee")))
     matched = per_asset.join(
         assets.select(F.col("asset_id").alias("base_asset_id"), "symbol", "category"),
         "base_asset_id")
-    total = matched.agg(F.sum("_fee").alias("_total"))
-    return matched.crossJoin(F.broadcast(total))
+    return with_total(matched, "_fee", "_total")
 
 
 def revenue_by_asset(trades: DataFrame, assets: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def fee_rate_audit(trades: DataFrame, users: DataFrame, rates: DataFrame) -> Dat
     the trades are de-duplicated.
     """
     u = users.select("user_id", "vip_level").join(F.broadcast(rates), "vip_level", "left")
-    t = distinct_trades(trades).where(F.col("user_id").isNotNull()).select("trade_id", "user_id", "amount", "fee")
+    t = trader_trades(trades, ["amount", "fee"])
     expected = F.round(F.col("amount") * F.col("rate"), 8).cast("decimal(20,8)")
     checked = t.join(u, "user_id").withColumn("expected_fee", expected)
     return (checked.where(F.col("expected_fee").isNull() | (F.col("fee") != F.col("expected_fee")))

@@ -15,7 +15,7 @@ def gmv_outliers(trades: DataFrame, z: float = 3.0, limit: int = 50) -> DataFram
 
     The statistics are a one-row aggregate, broadcast to the per-trader rows.
     """
-    per_user = (trader_trades(trades).groupBy("user_id")
+    per_user = (trader_trades(trades, ["amount"]).groupBy("user_id")
                 .agg(F.sum("amount").alias("_gmv"), F.count(F.lit(1)).alias("trades")))
     stats = per_user.agg(F.avg("_gmv").cast("double").alias("_mean"),
                          F.stddev_pop(F.col("_gmv").cast("double")).alias("_sd"))

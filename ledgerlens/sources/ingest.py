@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.common import distinct_rows
 from ledgerlens.operators.market import conform_bars
 from ledgerlens.schemas import ENUMS, normalized
 from ledgerlens.sources.lake import parquet_write
@@ -51,7 +52,7 @@ TRADE_COLUMNS = ["trade_id", "user_id", "base_asset_id", "symbol", "side", "pric
 
 def classify_trades(trades: DataFrame, users: DataFrame, assets: DataFrame) -> DataFrame:
     """Distinct trades with side conformed and ``reason`` set for invalid ones."""
-    t = trades.dropDuplicates(["trade_id"]).withColumn("side", normalized("side"))
+    t = distinct_rows(trades, "trade_id").withColumn("side", normalized("side"))
     t = _known(t, "user_id", users, "user_id", "_user_ok")
     t = _known(t, "base_asset_id", assets, "asset_id", "_asset_ok")
     reason = _first_reason([
@@ -105,7 +106,7 @@ CASH_COLUMNS = ["id", "user_id", "direction", "asset_id", "amount_usd", "ts"]
 
 
 def classify_cash(cash: DataFrame, users: DataFrame) -> DataFrame:
-    c = cash.dropDuplicates(["id"]).withColumn("direction", normalized("direction"))
+    c = distinct_rows(cash, "id").withColumn("direction", normalized("direction"))
     c = _known(c, "user_id", users, "user_id", "_user_ok")
     reason = _first_reason([
         (~F.coalesce(F.col("direction").isin(*ENUMS[("fact_deposit_withdraw", "direction")]),
@@ -126,7 +127,7 @@ LOGIN_COLUMNS = ["id", "user_id", "login_ts", "device"]
 
 
 def classify_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
-    lg = logins.dropDuplicates(["id"]).withColumn("device", normalized("device", "lower"))
+    lg = distinct_rows(logins, "id").withColumn("device", normalized("device", "lower"))
     lg = _known(lg, "user_id", users, "user_id", "_user_ok")
     return lg.withColumn("reason", F.when(~F.col("_user_ok"), "unknown_user"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.common import distinct_rows
 from ledgerlens.sources.lake import path_exists
 
 
@@ -34,7 +35,7 @@ class DedupLedger:
 
     def append(self, batch: DataFrame) -> list:
         """Append the batch's unseen keys; return the dates the batch touches."""
-        batch = batch.dropDuplicates([self.key]).persist()
+        batch = distinct_rows(batch, self.key).persist()
         try:
             dates = [r[0] for r in batch.select(self.date_col).distinct().collect()]
             old = self.stored(dates)
