@@ -146,10 +146,26 @@ def balanced_weights(train: DataFrame, label: str = "churned") -> DataFrame:
             .select("user_id", label, (F.col("_n") / (F.lit(2.0) * F.col("_nc"))).alias("weight")))
 
 
+ROWS_PER_FIT_PARTITION = 500_000
+
+
 def _fit_input(df: DataFrame, col: str, label: str = "churned") -> DataFrame:
     return df.withColumn("_vec", array_to_vector(col)).withColumn("_label", F.col(label).cast("double"))
 
 
+def _fit_rows(train: DataFrame, col: str) -> tuple[DataFrame, int]:
+    """Training rows cached for the iterative fit, in partitions sized to the data:
+    iterative solvers run one job per iteration, so tiny partitions only add
+    scheduling time, while large training sets keep one partition per
+    ``ROWS_PER_FIT_PARTITION`` rows."""
+    rows = _fit_input(train, col)
+    n = rows.count()
+    wanted = max(1, -(-n // ROWS_PER_FIT_PARTITION))
+    if wanted < rows.rdd.getNumPartitions():
+        rows = rows.coalesce(wanted)
+    return rows.persist(), n
+
+
 def _score(model, test: DataFrame, label: str = "churned") -> DataFrame:
     return model.transform(test).select(
         "user_id", F.col(label).cast("int").alias(label),
@@ -164,7 +180,7 @@ def churn_logistic(train: DataFrame, test: DataFrame, features: str = "scaled",
     MLlib minimises the weight-normalised loss plus regParam/2 |b|^2, which equals
     C x summed weighted loss + |b|^2 / 2 when regParam = 1 / (C x total weight).
     """
-    fit_rows = _fit_input(train, features).persist()
+    fit_rows, _ = _fit_rows(train, features)
     total_weight = fit_rows.agg(F.sum("weight")).first()[0] or 1.0
     lr = LogisticRegression(featuresCol="_vec", labelCol="_label", weightCol="weight",
                             maxIter=max_iter, regParam=1.0 / (c * total_weight), elasticNetParam=0.0,
@@ -177,10 +193,13 @@ def churn_logistic(train: DataFrame, test: DataFrame, features: str = "scaled",
 def fit_forest(train: DataFrame, features: str = "features", trees: int = 200, depth: int = 8,
                seed: int = 42, max_bins: int = 128):
     """Fit the class-weighted random forest (square root of the features per split)."""
-    fit_rows = _fit_input(train, features).persist()
+    fit_rows, _ = _fit_rows(train, features)
+    # A larger node-statistics budget splits more nodes per pass over the data;
+    # cached node ids spare deep trees from re-walking every tree per row.
     rf = RandomForestClassifier(featuresCol="_vec", labelCol="_label", weightCol="weight",
                                 numTrees=trees, maxDepth=depth, seed=seed, maxBins=max_bins,
-                                featureSubsetStrategy="sqrt", impurity="gini")
+                                featureSubsetStrategy="sqrt", impurity="gini",
+                                maxMemoryInMB=1024, cacheNodeIds=True)
     model = rf.fit(fit_rows)
     fit_rows.unpersist()
     return model
