@@ -12,6 +12,7 @@ from ledgerlens.operators.warehouse import DETAIL_COLUMNS, TRADE_COLUMNS, dwd_tr
 from ledgerlens.schemas import SCHEMAS
 from ledgerlens.sources.lake import overwrite_partitions, path_exists
 from ledgerlens.streaming.ledger import DedupLedger
+from ledgerlens.streaming.versions import VersionedTable
 
 
 def read_trade_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet",
@@ -61,21 +62,35 @@ def daily_revenue(trades: DataFrame) -> DataFrame:
 
 
 class DailyRevenue:
-    """The trade sink plus a per-day result table recomputed for the days a batch touches."""
+    """The trade sink plus a per-day result table.
+
+    The days a batch touches are recomputed from the sink; the result has one row
+    per day, so each batch writes it whole as a new version (one small file), with
+    the touched days replaced.
+    """
 
     def __init__(self, spark: SparkSession, sink_path: str, result_path: str):
         self.spark = spark
         self.sink = TradeSink(spark, sink_path)
-        self.result_path = result_path
+        self.result = VersionedTable(spark, result_path)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         dates = self.sink.handle(batch, batch_id)
-        if dates:
-            touched = self.sink.ledger.stored(dates)
-            overwrite_partitions(daily_revenue(touched), self.result_path, "trade_date")
+        if not dates:
+            return
+        touched = daily_revenue(self.sink.ledger.stored(dates))
+        prev = self.result.latest_before(batch_id)
+        if prev is not None:
+            kept = self.result.read(prev).where(~F.col("trade_date").isin(dates))
+            touched = touched.unionByName(kept)
+        self.result.write(touched.coalesce(1), batch_id)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.result_path).select(
+        latest = self.result.latest_before(None)
+        if latest is None:
+            return self.spark.createDataFrame(
+                [], "trade_date date, trades bigint, active_users bigint, gmv decimal(34,8), fee decimal(30,8)")
+        return self.result.read(latest).select(
             "trade_date", "trades", "active_users", F.col("gmv").cast("decimal(34,8)").alias("gmv"),
             F.col("fee").cast("decimal(30,8)").alias("fee"))
 
