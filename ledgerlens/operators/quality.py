@@ -109,23 +109,39 @@ def source_constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [audit_constraints(df, t) for t, df in tables.items()])
 
 
-def _count_rows(table: str, column: str, rule: str, offending: DataFrame) -> DataFrame:
-    return _rules_frame(offending.agg(_rule_row(table, column, rule, F.count(F.lit(1))).alias("r")))
+def keyed_checks(df: DataFrame, table: str, key: str, not_null: Sequence[str] = (),
+                 ranges: Sequence[tuple[str, Column]] = ()) -> DataFrame:
+    """The key's unique and not_null rules plus not_null and range rules on other
+    columns, all from one grouping on the key (one pass over ``df``).
+
+    unique counts distinct non-NULL keys held by more than one row; the others
+    count offending rows. ``ranges`` pairs a column with its out-of-range test.
+    """
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null],
+        *[F.count_if(bad).alias(f"_range_{c}") for c, bad in ranges])
+    k = F.col(key)
+    rules = [_rule_row(table, key, "unique", F.count_if(k.isNotNull() & (F.col("_n") > 1))),
+             _rule_row(table, key, "not_null", F.coalesce(F.sum(F.when(k.isNull(), F.col("_n"))), F.lit(0)))]
+    rules += [_rule_row(table, c, "not_null", F.coalesce(F.sum(f"_null_{c}"), F.lit(0))) for c in not_null]
+    rules += [_rule_row(table, c, "range", F.coalesce(F.sum(f"_range_{c}"), F.lit(0))) for c, _ in ranges]
+    return _rules_frame(per_key.agg(*[r.alias(f"r{i}") for i, r in enumerate(rules)]))
 
 
 def quality_report(dwd: DataFrame, rfm: DataFrame, revenue: DataFrame,
                    segments: Sequence[str] = ("core_whale", "new_potential", "high_value_at_risk",
                                               "lapsed", "regular")) -> DataFrame:
-    """The nine declared warehouse assertions, one row each."""
-    checks = [
-        ("dwd_trade_detail", "trade_id", "unique", check_unique(dwd, ["trade_id"])),
-        ("dwd_trade_detail", "trade_id", "not_null", check_not_null(dwd, "trade_id")),
-        ("dwd_trade_detail", "user_id", "not_null", check_not_null(dwd, "user_id")),
-        ("dwd_trade_detail", "amount", "range", check_range(dwd, "amount", 0, min_inclusive=False)),
-        ("ads_user_rfm", "user_id", "unique", check_unique(rfm, ["user_id"])),
-        ("ads_user_rfm", "user_id", "not_null", check_not_null(rfm, "user_id")),
-        ("ads_user_rfm", "segment", "accepted_values", check_accepted_values(rfm, "segment", segments)),
-        ("ads_revenue_daily", "trade_date", "unique", check_unique(revenue, ["trade_date"])),
-        ("ads_revenue_daily", "trade_date", "not_null", check_not_null(revenue, "trade_date")),
-    ]
-    return reduce(DataFrame.unionByName, [_count_rows(*c) for c in checks])
+    """The nine declared warehouse assertions, one row each.
+
+    Each table is read once for its key rules (plus one small grouping for the
+    accepted segments), so the detail layer, the largest table, is scanned once.
+    """
+    return reduce(DataFrame.unionByName, [
+        keyed_checks(dwd, "dwd_trade_detail", "trade_id", ["user_id"],
+                     [("amount", out_of_range("amount", 0, min_inclusive=False))]),
+        keyed_checks(rfm, "ads_user_rfm", "user_id"),
+        _rules_frame(check_accepted_values(rfm, "segment", segments).agg(_rule_row(
+            "ads_user_rfm", "segment", "accepted_values", F.count(F.lit(1))).alias("r"))),
+        keyed_checks(revenue, "ads_revenue_daily", "trade_date"),
+    ])
