@@ -79,28 +79,34 @@ def _key_failures(df: DataFrame, table: str, keys: Sequence[str], rule: str, cou
 
 def audit_constraints(df: DataFrame, table: str) -> DataFrame:
     """Audit one raw table against what the source database enforces on insert:
-    primary and unique keys, NOT NULL, enumerated domains and string lengths."""
+    primary and unique keys, NOT NULL, enumerated domains and string lengths.
+
+    The row rules are counted inside the grouping on the primary key, so the
+    primary key and every row rule come from one pass over the table; each extra
+    unique key takes one more grouping.
+    """
     fields = [f.name for f in SCHEMAS[table].fields if f.name not in EXTRA_COLUMNS.get(table, set())]
     pk = fields[0]
-    rules: list[Column] = []
+    row_rules: list[tuple[str, str, Column]] = []
     for name in fields[1:]:
-        if name in NULLABLE.get(table, set()):
-            continue
-        rules.append(_rule_row(table, name, "not_null", F.count_if(F.col(name).isNull())))
+        if name not in NULLABLE.get(table, set()):
+            row_rules.append((name, "not_null", F.col(name).isNull()))
     for (t, name), values in ENUMS.items():
         if t == table:
             c = F.col(name)
-            rules.append(_rule_row(table, name, "accepted_values",
-                                   F.count_if(c.isNotNull() & ~c.isin(list(values)))))
+            row_rules.append((name, "accepted_values", c.isNotNull() & ~c.isin(list(values))))
     for (t, name), limit in MAX_LENGTHS.items():
         if t == table:
-            rules.append(_rule_row(table, name, "max_length",
-                                   F.count_if(F.char_length(name) > limit)))
-    frames = [_key_failures(df, table, [pk], "primary_key", True)]
+            row_rules.append((name, "max_length", F.char_length(name) > limit))
+    per_key = df.groupBy(pk).agg(F.count(F.lit(1)).alias("_n"),
+                                 *[F.count_if(bad).alias(f"_r{i}") for i, (_, _, bad) in enumerate(row_rules)])
+    key_fail = (F.col("_n") > 1) | F.col(pk).isNull()
+    rules = [_rule_row(table, pk, "primary_key", F.coalesce(F.sum(F.when(key_fail, F.col("_n"))), F.lit(0)))]
+    rules += [_rule_row(table, name, rule, F.coalesce(F.sum(f"_r{i}"), F.lit(0)))
+              for i, (name, rule, _) in enumerate(row_rules)]
+    frames = [_rules_frame(per_key.agg(*[r.alias(f"r{i}") for i, r in enumerate(rules)]))]
     for keys in UNIQUE_KEYS.get(table, []):
         frames.append(_key_failures(df, table, list(keys), "unique", False))
-    if rules:
-        frames.append(_rules_frame(df.agg(*[r.alias(f"r{i}") for i, r in enumerate(rules)])))
     return reduce(DataFrame.unionByName, frames)
 
 
