@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerlens.operators.orders import ORDER_COLUMNS, latest_order_versions, merge_order_versions
 from ledgerlens.schemas import SCHEMAS, normalized
 from ledgerlens.streaming.trades import run_batches
-from ledgerlens.streaming.versions import VersionedTable
+from ledgerlens.streaming.versions import BucketedVersions, VersionedTable
 
 
 def read_order_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet",
@@ -23,32 +23,51 @@ def read_order_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.p
     return reader.parquet(landing_dir)
 
 
+def order_bucket(buckets: int):
+    """Hash bucket of an order id, stable across runs and versions."""
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
 class CurrentOrders:
     """Current-state order table merged batch by batch: an order's row is replaced
     only by a version with a greater update_ts, so late or replayed versions never
-    move an order back. Each batch writes a full new version of the table."""
+    move an order back.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Orders are hash-bucketed by order_id; a batch reads and rewrites only the
+    buckets its orders fall in (see :class:`BucketedVersions`). The list of
+    touched buckets is at most ``buckets`` rows, so it is safe to collect.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
-        self.table = VersionedTable(spark, root)
+        self.buckets = buckets
+        self.table = BucketedVersions(spark, root, buckets)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        prev = self.table.latest_before(batch_id)
-        incoming = latest_order_versions(batch.select(*ORDER_COLUMNS))
-        merged = incoming if prev is None else merge_order_versions(self.table.read(prev), incoming)
-        self.table.write(merged, batch_id)
+        incoming = (latest_order_versions(batch.select(*ORDER_COLUMNS))
+                    .withColumn("bucket", order_bucket(self.buckets)).persist())
+        try:
+            touched = {r[0] for r in incoming.select("bucket").distinct().collect()}
+            if not touched:
+                return
+            prev = self.table.read(self.table.bucket_paths(batch_id, touched), SCHEMAS["fact_order"])
+            merged = incoming.drop("bucket") if prev is None else merge_order_versions(
+                prev, incoming.drop("bucket"))
+            self.table.write(merged.withColumn("bucket", order_bucket(self.buckets)), batch_id)
+        finally:
+            incoming.unpersist()
 
     def read(self) -> DataFrame:
-        latest = self.table.latest_before(None)
-        if latest is None:
+        current = self.table.read(self.table.bucket_paths(), SCHEMAS["fact_order"])
+        if current is None:
             return self.spark.createDataFrame([], SCHEMAS["fact_order"])
-        return self.table.read(latest).select(*ORDER_COLUMNS)
+        return current.select(*ORDER_COLUMNS)
 
 
 def upsert_order_log(spark: SparkSession, landing_dir: str, pattern: str, work_dir: str,
-                     files_per_batch: int | None = 1) -> DataFrame:
+                     files_per_batch: int | None = 1, buckets: int = 64) -> DataFrame:
     """Stream the order version log into the current-state order table; return it."""
-    table = CurrentOrders(spark, f"{work_dir}/current_orders")
+    table = CurrentOrders(spark, f"{work_dir}/current_orders", buckets)
     run_batches(read_order_stream(spark, landing_dir, pattern, files_per_batch), table.merge,
                 f"{work_dir}/checkpoint")
     return table.read()

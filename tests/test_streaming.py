@@ -103,3 +103,15 @@ def test_order_streams_never_move_back(spark, odd_dir, odd_tables, scratch, reve
     want_mix = orders.status_counts(want)
     assert rows(mix) == rows(want_mix)
     assert mix.agg(F.sum("cnt")).first()[0] == odd_tables.orders.select("order_id").distinct().count()
+
+
+def test_order_batch_rewrites_only_the_buckets_it_touches(spark, odd_tables, scratch):
+    root = os.path.join(scratch, "current")
+    table = so.CurrentOrders(spark, root, buckets=8)
+    table.merge(odd_tables.orders, 0)
+    with_bucket = odd_tables.orders.withColumn("b", so.order_bucket(8))
+    hot = with_bucket.where(F.col("order_id").isNotNull()).first()["b"]
+    table.merge(with_bucket.where(F.col("b") == hot).drop("b"), 1)
+    written = [d for d in os.listdir(os.path.join(root, "v=1")) if d.startswith("bucket=")]
+    assert written == [f"bucket={hot}"]
+    assert rows(table.read()) == rows(orders.latest_order_versions(odd_tables.orders))
