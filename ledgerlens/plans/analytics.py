@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import (approx, experiment, funnel, kpis, market, orders, quality,
+from ledgerlens.operators import (approx, cash, experiment, funnel, kpis, market, orders, quality,
                                   referral, retention, revenue, rfm, risk)
 from ledgerlens.sources.tables import SourceTables
 
@@ -168,3 +168,17 @@ def fee_rate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trades billed at a fee other than their account's tier rate."""
     t = SourceTables(spark, source_dir)
     return revenue.fee_rate_audit(t.trades, t.users, market.fee_rate_table(spark))
+
+
+def login_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return kpis.login_activity(t.logins, t.trades)
+
+
+def deposit_to_first_trade(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return cash.deposit_to_first_trade(t.users, t.cash, t.trades)
+
+
+def withdrawal_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cash.withdrawal_net_flow(SourceTables(spark, source_dir).cash)
