@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import kpis, orders, warehouse
+from ledgerlens.session import RECOMMENDED_CONF
 from ledgerlens.sources.tables import SourceTables
 from ledgerlens.streaming import orders as so
 from ledgerlens.streaming import trades as st
@@ -115,3 +116,26 @@ def test_order_batch_rewrites_only_the_buckets_it_touches(spark, odd_tables, scr
     written = [d for d in os.listdir(os.path.join(root, "v=1")) if d.startswith("bucket=")]
     assert written == [f"bucket={hot}"]
     assert rows(table.read()) == rows(orders.latest_order_versions(odd_tables.orders))
+
+
+def test_status_mix_with_rocksdb_state(spark, odd_dir, odd_tables, scratch):
+    conf = {"spark.sql.streaming.stateStore.providerClass": RECOMMENDED_CONF[
+                "spark.sql.streaming.stateStore.providerClass"],
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    paths = land(odd_dir, "fact_order", os.path.join(scratch, "all"), parts=3)
+    landing = os.path.join(scratch, "landing")
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        stage(paths, landing, 2)
+        so.stream_order_status_mix(spark, landing, "*.parquet", os.path.join(scratch, "mix"))
+        stage(paths, landing, 3)
+        mix = so.stream_order_status_mix(spark, landing, "*.parquet", os.path.join(scratch, "mix"))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert rows(mix) == rows(orders.status_counts(orders.latest_order_versions(odd_tables.orders)))
