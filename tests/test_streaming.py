@@ -139,3 +139,15 @@ def test_status_mix_with_rocksdb_state(spark, odd_dir, odd_tables, scratch):
             else:
                 spark.conf.set(k, v)
     assert rows(mix) == rows(orders.status_counts(orders.latest_order_versions(odd_tables.orders)))
+
+
+def test_replayed_order_batch_leaves_the_table_unchanged(spark, odd_dir, odd_tables, scratch):
+    paths = land(odd_dir, "fact_order", os.path.join(scratch, "all"), parts=3)
+    table = so.CurrentOrders(spark, os.path.join(scratch, "current"), buckets=4)
+    for i, p in enumerate(paths):
+        table.merge(spark.read.parquet(p), i)
+    want = rows(orders.latest_order_versions(odd_tables.orders))
+    assert rows(table.read()) == want
+    table.merge(spark.read.parquet(paths[1]), 1)
+    table.merge(spark.read.parquet(paths[0]), 3)
+    assert rows(table.read()) == want
