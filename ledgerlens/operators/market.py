@@ -90,6 +90,29 @@ def conform_bars(klines: DataFrame) -> DataFrame:
     return latest_bars(klines).withColumn("valid", F.coalesce(bar_is_valid(), F.lit(False)))
 
 
+def bar_quality_audit(klines: DataFrame) -> DataFrame:
+    """Per asset: its first and last bar day, rows, days with a bar, days missing
+    between the first and last, days restated by more than one row, and current bars
+    (latest restatement) that fail :func:`bar_is_valid`.
+
+    Two grouped passes (per asset-day, then per asset) with partial aggregation; the
+    missing days come from the span minus the days present, so no calendar is built.
+    """
+    per_day = (klines.groupBy("asset_id", "kline_date")
+               .agg(F.count(F.lit(1)).alias("_rows"),
+                    F.max_by(F.coalesce(bar_is_valid(), F.lit(False)), F.col("id")).alias("_valid")))
+    per_asset = per_day.groupBy("asset_id").agg(
+        F.min("kline_date").alias("first_day"), F.max("kline_date").alias("last_day"),
+        F.sum("_rows").cast("bigint").alias("bar_rows"),
+        F.count(F.lit(1)).alias("bar_days"),
+        F.count_if(F.col("_rows") > 1).alias("restated_days"),
+        F.count_if(~F.col("_valid")).alias("invalid_bars"))
+    missing = (F.datediff("last_day", "first_day") + 1 - F.col("bar_days")).cast("bigint")
+    return (per_asset.select("asset_id", "first_day", "last_day", "bar_rows", "bar_days",
+                             missing.alias("missing_days"), "restated_days", "invalid_bars")
+            .orderBy("asset_id"))
+
+
 def fee_rate_table(spark: SparkSession, rates=FEE_RATES) -> DataFrame:
     """(vip_level, rate) as exact decimals."""
     return spark.createDataFrame(

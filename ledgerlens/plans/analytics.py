@@ -182,3 +182,7 @@ def deposit_to_first_trade(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def withdrawal_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return cash.withdrawal_net_flow(SourceTables(spark, source_dir).cash)
+
+
+def bar_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.bar_quality_audit(SourceTables(spark, source_dir).klines)
