@@ -25,6 +25,28 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def sizing_conf(input_bytes: int, task_slots: int, partition_bytes: int = 256 << 20,
+                max_partitions: int = 200_000) -> dict[str, str]:
+    """Scan and shuffle sizing for jobs reading ``input_bytes`` on ``task_slots`` cores.
+
+    Scans split files into ``partition_bytes`` pieces. The first shuffle of a stage
+    starts with one partition per ``partition_bytes`` of input (at least two waves
+    of the cluster's slots, at most ``max_partitions`` to keep map-output metadata
+    manageable); adaptive execution then merges small partitions toward the same
+    size after partial aggregation has shrunk the data, and splits partitions more
+    than twice that size when one key holds many rows.
+    """
+    wanted = -(-input_bytes // partition_bytes)
+    partitions = min(max(wanted, 2 * task_slots), max(max_partitions, 2 * task_slots))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+    }
+
+
 def build_session(app_name: str = "ledgerlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""
