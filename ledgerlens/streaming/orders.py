@@ -36,6 +36,8 @@ class CurrentOrders:
     Orders are hash-bucketed by order_id; a batch reads and rewrites only the
     buckets its orders fall in (see :class:`BucketedVersions`). The list of
     touched buckets is at most ``buckets`` rows, so it is safe to collect.
+    Choose ``buckets`` so that one bucket is a small share of the table (a
+    batch's rewrite is the buckets it touches); it is fixed for a table's life.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):

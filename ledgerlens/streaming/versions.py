@@ -97,8 +97,10 @@ class BucketedVersions:
         """Write ``df`` (holding only touched buckets) as version ``version``.
 
         The version folder is replaced whole (static overwrite), which also leaves
-        the ``_SUCCESS`` marker that dynamic partition overwrite would not.
+        the ``_SUCCESS`` marker that dynamic partition overwrite would not. The
+        rebalance groups rows by bucket, and adaptive execution splits a large
+        bucket across several tasks (several files) instead of one.
         """
-        (df.repartition(bucket_col).write.mode("overwrite")
+        (df.hint("rebalance", bucket_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(bucket_col)
          .parquet(self._versions.path(version)))
