@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -75,6 +77,11 @@ def upsert_order_log(spark: SparkSession, landing_dir: str, pattern: str, work_d
     return table.read()
 
 
+# The state function below runs in Python workers. Pickling this module's
+# functions by value ships the function itself, so executors need only pandas
+# and PySpark, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DELTA_SCHEMA = "status string, delta long"
 STATE_SCHEMA = "update_us long, status string"
 
