@@ -9,6 +9,7 @@ document reports whether both agree.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,8 @@ from ledgerlens.llm.common import corpus_table, tokenizer_file
 SPACE = "▁"  # the metaspace marker that stands for a space
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6  # kinds of pieces
 UNIGRAM, BPE = 1, 2  # kinds of models
-CACHED_WORDS = 400_000
+#: Words whose ids a Python worker keeps; the table is emptied when it is full.
+CACHED_WORDS = 800_000
 
 
 def model_tokenizer(model: ModelProto) -> Tokenizer:
@@ -72,57 +74,60 @@ class Codec:
         self.words.normalizer = normalizers.Sequence([])
         self.reference = SentencePieceProcessor(model_proto=serialized)
         self.threads = threads
-        self.prefixed = int(model.normalizer_spec.add_dummy_prefix)
-        self.by_word = (model.normalizer_spec.add_dummy_prefix and not model.normalizer_spec.precompiled_charsmap
-                        and not any(SPACE in p.piece.lstrip(SPACE) for p in model.pieces)
-                        and not any(p.type == USER_DEFINED for p in model.pieces))
+        rules = model.normalizer_spec
+        self.prefixed = rules.add_dummy_prefix
+        self.plain = not rules.precompiled_charsmap and not rules.remove_extra_whitespaces
+        self.by_word = (self.plain and self.prefixed
+                        and not any(SPACE in p.piece.lstrip(SPACE) or p.type == USER_DEFINED for p in model.pieces))
         self.known: dict[str, bytes] = {}
         self.differ: set[str] = set()
+        self.lossy: set[str] = set()
 
     def _learn(self, words: set[str]) -> None:
         new = sorted(words)
-        ours = self.words.encode_batch_fast([SPACE + w for w in new], add_special_tokens=False)
+        ours = [e.ids for e in self.words.encode_batch_fast([SPACE + w for w in new], add_special_tokens=False)]
         theirs = self.reference.encode(new, num_threads=self.threads)
-        for word, a, b in zip(new, ours, theirs):
-            self.known[word] = np.array(a.ids, "<i4").tobytes()
-            if a.ids != b:
+        for word, a, b, back in zip(new, ours, theirs, self.decode(ours)):
+            self.known[word] = array("i", a).tobytes()
+            if a != b:
                 self.differ.add(word)
-
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
-        """The ids of each text, and whether the SentencePiece library gives the same."""
-        split = []
-        for text in texts:
-            marked = self.tokenizer.normalizer.normalize_str(text)
-            words = marked.split(SPACE)
-            # An empty word is a run of markers, whose ids depend on its neighbours.
-            split.append(words[1:] if self.by_word and not words[0] and "" not in words[1:] else None)
-        new = {w for words in split if words for w in words if w not in self.known}
+            if back != word:
+                self.lossy.add(word)
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool], list[bool]]:
+        """The ids of each text, whether the SentencePiece library gives the same, and
+        whether decoding gives the normalised text back."""
+        # Runs of spaces have pieces of their own, so those texts are encoded whole.
+        split = [t.split(" ") if self.by_word and t and t[0] != " " and "  " not in t and SPACE not in t
+                 and t[-1] != " " else None for t in texts]
+        new = set().union(*(words for words in split if words)) - self.known.keys()
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            self.differ.clear()
-            new = {w for words in split if words for w in words}
+            for kept in (self.known, self.differ, self.lossy):
+                kept.clear()
+            new = set().union(*(words for words in split if words))
         if new:
             self._learn(new)
-        whole = [i for i, words in enumerate(split) if words is None]
-        direct = self.tokenizer.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)
-        theirs = self.reference.encode([texts[i] for i in whole], num_threads=self.threads)
-        own = {i: (np.array(a.ids, "<i4"), a.ids == b) for i, a, b in zip(whole, direct, theirs)}
-        ids, same = [], []
-        for i, words in enumerate(split):
-            found, agree = own[i] if words is None else (
-                np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4"),
-                not self.differ or self.differ.isdisjoint(words))
-            ids.append(found)
-            same.append(agree)
-        return ids, same
-
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch(list(map(np.ndarray.tolist, ids)), skip_special_tokens=True)
+        whole = [texts[i] for i, words in enumerate(split) if words is None]
+        direct = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
+        own = iter(zip(whole, direct, self.reference.encode(whole, num_threads=self.threads), self.decode(direct)))
+        out = []
+        for words in split:
+            if words is None:
+                text, ids, theirs, back = next(own)
+                out.append((np.array(ids, "<i4"), ids == theirs, back == self.normalised(text)))
+            else:
+                out.append((np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4"),
+                            not self.differ or self.differ.isdisjoint(words),
+                            not self.lossy or self.lossy.isdisjoint(words)))
+        return tuple(map(list, zip(*out))) if out else ([], [], [])
+
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=True)
 
     def normalised(self, text: str) -> str:
         """What decoding the ids of ``text`` should give."""
         text = self.tokenizer.normalizer.normalize_str(text).replace(SPACE, " ")
-        return text[self.prefixed:] if text[:1] == " " else text
+        return text[1:] if self.prefixed else text
 
 
 @lru_cache(maxsize=2)
@@ -148,8 +153,7 @@ def encode_documents(docs: DataFrame, model_file: str, key: str = "doc_id", text
             for start in range(0, large.num_rows, 256):
                 batch = large.slice(start, 256)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
-                ids, same = use.encode(texts)
-                back = [a == b for a, b in zip(use.decode(ids), map(use.normalised, texts))]
+                ids, same, back = use.encode(texts)
                 sizes = np.array([len(x) for x in ids], "int32")
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype("int32")
                 flat = pa.array(np.concatenate(ids) if ids else np.array([], "int32"), pa.int32())
@@ -174,7 +178,7 @@ def decode_documents(encoded: DataFrame, model_file: str, ids: str = "ids", text
         use = codec(model.value, threads)
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index(ids)).to_pylist()
-            texts = use.tokenizer.decode_batch([x or [] for x in lists])
+            texts = use.decode([x or [] for x in lists])
             out = pa.array([None if x is None else t for x, t in zip(lists, texts)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, out], [*batch.schema.names, text])
 
