@@ -2,8 +2,9 @@
 
 1. Documents with equal n-gram sets form a class; the join works on one set per class.
 2. Each set is summarised by its smallest n-gram hashes. Sets that share too few of them
-   with all other sets together can't be similar to any and leave. The others keep a
-   prefix: their rarest shared hashes, so many that two similar sets have one in common.
+   with all other sets together can't be similar to any and leave. The others are counted
+   in full and keep a prefix: their rarest shared n-grams, so many that two similar sets
+   have one in common.
 3. Overlaps are counted by vertical partitioning: the global order of n-gram hashes is cut
    into fragments, each pair's overlap is counted per fragment and then summed.
 4. Pairs are taken in two rounds. First every set meets a few hubs of each list of sets
@@ -122,23 +123,28 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     classes = materialize(rows.where("n > 0").groupBy("set_id").agg(
         F.min("id").alias("low"), F.first("n").alias("n"), F.first("smallest").alias("smallest")), "ngram_classes")
 
-    hashes = classes.select("set_id", "n", F.explode("smallest").alias("hash"))
-    common = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    # Sets whose summaries share too little with all the others together leave.
+    sample = classes.select("set_id", "low", "n", F.explode("smallest").alias("hash"))
     need = F.when(F.col("n") <= SUMMARY * 3 // 4, F.ceil(F.col("n") * least_percent / 100)).otherwise(LEAST_SHARED)
+    wanted = (sample.join(_in_several(sample), "hash").groupBy("set_id", "low", "n").count().where(F.col("count") >= need)
+              .select(F.col("low").alias(key)))
+    parts = materialize(fragments(docs.join(wanted, key, "left_semi"), text, words), "ngram_fragments")
+
+    # Of the rest, a set keeps its rarest shared n-grams: two similar sets have one in common.
+    full = parts.select("set_id", "n", F.explode("members").alias("hash"))
+    need = F.ceil(F.col("n") * least_percent / 100).cast("int")
     lists = materialize(
-        hashes.join(common, "hash").groupBy("set_id", "n")
+        full.join(_in_several(full), "hash").groupBy("set_id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "hash"))).alias("shared"))
         .where(F.size("shared") >= need)
-        .select("set_id", F.explode(F.slice("shared", F.lit(1), F.size("shared") - need.cast("int") + 1)).alias("s"))
-        .select("set_id", F.col("s.hash").alias("hash")), "ngram_prefixes")
-
-    wanted = lists.select("set_id").distinct().join(classes, "set_id").select(F.col("low").alias(key))
-    parts = materialize(fragments(docs.join(wanted, key, "left_semi"), text, words), "ngram_fragments")
+        .select("set_id", (F.size("shared") / F.col("n")).alias("central"),
+                F.explode(F.slice("shared", F.lit(1), F.size("shared") - need + 1)).alias("s"))
+        .select("set_id", "central", F.col("s.hash").alias("hash")), "ngram_prefixes")
 
-    # A hub is the set with the smallest hash of its id; several orders give several hubs.
-    orders = [F.xxhash64("set_id", F.lit(i)) for i in range(HUBS)]
+    # The fewer n-grams of its own a set has, the closer it is to what its copies share.
+    orders = [F.struct("central", F.xxhash64("set_id", F.lit(i))) for i in range(HUBS)]
     hubs = lists.groupBy("hash").agg(F.count(F.lit(1)).alias("sets"), *(
-        F.min_by("set_id", o).alias(f"hub{i}") for i, o in enumerate(orders))).where("sets > 1")
+        F.max_by("set_id", o).alias(f"hub{i}") for i, o in enumerate(orders))).where("sets > 1")
     near = (lists.join(hubs, "hash")
             .select("set_id", F.explode(F.array_distinct(F.array(*(f"hub{i}" for i in range(HUBS))))).alias("hub")))
     first = materialize(links(_ordered(near, "set_id", "hub"), parts, least_percent), "ngram_links")
@@ -163,6 +169,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 
 
+def _in_several(members: DataFrame) -> DataFrame:
+    """The hashes that more than one set has, with the number of those ``sets``."""
+    return members.groupBy("hash").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+
+
 def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
     """Distinct pairs of different sets, the smaller id first."""
     return (pairs.where(F.col(a) != F.col(b))
