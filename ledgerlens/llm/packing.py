@@ -196,7 +196,11 @@ def pack_pieces(pieces: DataFrame, seq_len: int = SEQUENCE_TOKENS) -> DataFrame:
             .select(*(c for c in pieces.columns if c != "_part"), "sequence_id", "offset"))
 
 
+def pack_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """``docs`` packed into sequences of at most 1024 tokens; one row per piece."""
+    return pack_pieces(token_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
+
+
 def pack_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 1024 tokens; one row per piece."""
-    pieces = token_pieces(corpus_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
-    return pack_pieces(pieces)
+    """All documents packed; one row per piece."""
+    return pack_documents(spark, corpus_table(spark, source_dir, "documents"), source_dir)
