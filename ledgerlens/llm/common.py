@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,32 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def block_pairs(rows: DataFrame, group: list[str], key: str, block_rows: int) -> DataFrame:
+    """Deal the rows of each group to pairs of blocks ``(a, b)``, so that every two rows
+    meet in one of them and no task holds more than about two blocks. ``own`` is a row's
+    own block: in a pair of different blocks only rows of both need comparing. Groups of
+    one row leave."""
+    blocks = (rows.groupBy(*group).agg(F.count(F.lit(1)).alias("blocks")).where("blocks > 1")
+              .withColumn("blocks", F.ceil(F.col("blocks") / block_rows).cast("int")))
+    return (rows.join(blocks, group).withColumn("own", F.pmod(F.xxhash64(key), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(*rows.columns, "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
+
+
+def joined(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest index that each of ``count`` rows reaches over the pairs ``a``, ``b``."""
+    label = np.arange(count)
+    while True:
+        low = np.minimum(label[a], label[b])
+        new = label.copy()
+        for at in (label[a], label[b], a, b):
+            np.minimum.at(new, at, low)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in the ``(src, dst)`` edges; the component is the
     smallest id reachable.

@@ -9,7 +9,8 @@
    into fragments, each pair's overlap is counted per fragment and then summed.
 4. Pairs are taken in two rounds. First every set meets a few hubs of each list of sets
    with a hash in common, which joins large groups of near copies without comparing all
-   their members. Then only sets of one list that are still in different components meet.
+   their members. Then the lists that still hold sets of different components are compared
+   in full, in blocks that return links only.
 
 All n-grams of a set are counted for the decision. The summary in step 2 is a random sample
 of ``SUMMARY`` n-grams, of which similar sets share three quarters on average; two such sets
@@ -28,13 +29,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerlens.llm.common import connected_components, corpus_table, materialize
+from ledgerlens.llm.common import block_pairs, connected_components, corpus_table, joined, materialize
 
 WORDS = 5
 LEAST_PERCENT = 75
 SUMMARY = 48
 LEAST_SHARED = 18
 HUBS = 3
+#: Sets in one block of a cluster, and n-grams whose overlaps are counted at a time.
+BLOCK_SETS = 500
+SLICE = 4_096
 FRAGMENT_BITS = 3  # the order of hashes is cut into 2**3 fragments
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xFF51AFD7ED558CCD], "uint64")
@@ -108,6 +112,44 @@ def links(pairs: DataFrame, parts: DataFrame, least_percent: int) -> DataFrame:
     return counted.where(100 * F.col("shared") >= least_percent * union).select("src", "dst")
 
 
+def compare_clusters(clusters: DataFrame, parts: DataFrame, least_percent: int) -> DataFrame:
+    """Links ``(src, dst)`` that join all similar sets of each cluster ``(id, component)``.
+
+    Only sets of similar size can link, so a cluster is split by size, and large groups are
+    compared in pairs of blocks. Each task sums the overlaps of its sets over slices of the
+    global order and returns one link per set at most.
+    """
+    step = -np.log(least_percent / 100) if least_percent < 100 else 1.0
+    sets = (parts.join(clusters.withColumnRenamed("id", "set_id"), "set_id")
+            .groupBy("component", "set_id", "n").agg(F.flatten(F.collect_list("members")).alias("members"))
+            .withColumn("own_size", F.floor(F.log(F.col("n")) / step))
+            .withColumn("size", F.explode(F.array(F.col("own_size"), F.col("own_size") + 1))))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, n = group["set_id"].to_numpy(), group["n"].to_numpy()
+        members = group["members"].combine_chunks()
+        row = np.repeat(np.arange(len(ids)), np.diff(members.offsets.to_numpy()))
+        _, code, count = np.unique(members.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        several = count[code] > 1
+        row, code = row[several], (np.cumsum(count > 1) - 1)[code[several]]
+        order = np.argsort(code, kind="stable")
+        row, code = row[order], code[order]
+        shared = np.zeros((len(ids), len(ids)), "float32")
+        for start in range(0, int(code[-1]) + 1 if len(code) else 0, SLICE):
+            first, last = np.searchsorted(code, [start, start + SLICE])
+            has = np.zeros((len(ids), SLICE), "float32")
+            has[row[first:last], code[first:last] - start] = 1
+            shared += has @ has.T
+        a, b = np.nonzero(np.triu(100 * shared >= least_percent * (n[:, None] + n - shared), 1))
+        root = joined(len(ids), a, b)
+        linked = root != np.arange(len(ids))
+        return pa.table({"src": ids[linked], "dst": ids[root[linked]]})
+
+    return (block_pairs(sets, ["component", "size"], "set_id", BLOCK_SETS)
+            .select("component", "size", "a", "b", "set_id", "n", "members")
+            .groupBy("component", "size", "a", "b").applyInArrow(compare, "src long, dst long"))
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
                       least_percent: int = LEAST_PERCENT) -> DataFrame:
     """Per row: ``key``, ``n_shingles`` and ``component_id``, the smallest key reachable over
@@ -154,9 +196,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         "hash", "set_id", F.coalesce("component", "set_id").alias("component")), "ngram_placed")
     mixed = placed.groupBy("hash").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     placed = placed.join(mixed.select("hash"), "hash", "left_semi")
-    other = placed.select("hash", F.col("set_id").alias("other"), F.col("component").alias("other_component"))
-    apart = placed.join(other, "hash").where("component < other_component")
-    second = links(_ordered(apart, "set_id", "other"), parts, least_percent)
+    # Sets with a chain of common hashes form a cluster.
+    roots = placed.groupBy("hash").agg(F.min("set_id").alias("dst"))
+    clusters = connected_components(placed.join(roots, "hash").select(F.col("set_id").alias("src"), "dst"))
+    second = compare_clusters(clusters, parts, least_percent)
 
     found = connected_components(first.union(second)).withColumnRenamed("id", "set_id")
     placed = classes.select("set_id", "low").join(found, "set_id")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import connected_components, corpus_table, materialize
+from ledgerlens.llm.common import block_pairs, connected_components, corpus_table, joined, materialize
 from ledgerlens.llm.vector_forest import depth_for, grow, sample_vectors, usable
 
 LEAST_COSINE = 0.93
@@ -27,22 +27,6 @@ LEAF_ROWS = 2_000
 BLOCK_ROWS = 2_000
 
 
-def joined(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest index that each of ``count`` rows reaches over the pairs ``a``, ``b``."""
-    label = np.arange(count)
-    while True:
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, label[a], low)
-        np.minimum.at(new, label[b], low)
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def first_meeting(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The smallest leaf that each row of ``x`` has in common with that of ``y``; both are
     padded with different negative numbers."""
@@ -89,13 +73,7 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         place, f"class long, label {classes.schema['label'].dataType.simpleString()}, copies long, "
                f"v {classes.schema['v'].dataType.simpleString()}, leaves array<long>"), "vector_leaves")
     members = placed.withColumn("leaf", F.explode("leaves"))
-    sizes = (members.groupBy("leaf", "label").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-             .select("leaf", "label", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    members = (members.join(sizes, ["leaf", "label"]).withColumn("own", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("leaf", "label", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own",
-                       "class", "copies", "v", "leaves"))
+    members = block_pairs(members, ["leaf", "label"], "class", BLOCK_ROWS)
 
     def compare(group: pa.Table) -> pa.Table:
         leaf, low, high = (group[c][0].as_py() for c in ("leaf", "a", "b"))
