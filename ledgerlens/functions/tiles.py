@@ -7,9 +7,6 @@ small table of per-partition counts (one row per partition, so its size is
 bounded by the partition count) turns positions into global ranks. The sorted
 frame is checkpointed first, so the sampled range boundaries and ids are fixed
 before they are used twice.
-
-Below ``single_task_rows`` rows the built-in window is used instead; both give
-the same tiles.
 """
 
 from __future__ import annotations
@@ -21,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint_root
 
-SINGLE_TASK_ROWS = 1_000_000
 _ID_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -56,8 +52,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
             .drop("_part", "_offset", "_row_id"))
 
 
-def assign_tiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[Column]]], tiles: int = 5,
-                 single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def assign_tiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[Column]]], tiles: int = 5) -> DataFrame:
     """Add one tile column per ``(name, order)`` in ``specs``.
 
     Rows are numbered in each total ``order`` and cut into ``tiles`` groups of
@@ -67,12 +62,7 @@ def assign_tiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[Column]]], t
     """
     checkpoint_root(df.sparkSession)
     out = df.checkpoint(eager=True)
-    n = out.count()
-    if n <= single_task_rows:
-        for name, order in specs:
-            out = out.withColumn(name, F.ntile(tiles).over(Window.orderBy(*order)))
-        return out
-    total = F.lit(n).cast("long")
+    total = F.lit(out.count()).cast("long")
     for name, order in specs:
         out = global_rank(out, order, "_rank")
         out = out.withColumn(name, tile_of_rank(F.col("_rank"), total, tiles)).drop("_rank")
@@ -80,21 +70,16 @@ def assign_tiles(df: DataFrame, specs: Sequence[tuple[str, Sequence[Column]]], t
 
 
 def rank_within(df: DataFrame, group: str, order: Sequence[Column], rank_col: str = "rank",
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                size_col: str = "size") -> DataFrame:
     """Add ``rank_col``, the 0-based position of each row within its ``group`` value
-    in ``order`` (a total order). Groups may be few and huge (such as a binary
-    label), so large inputs rank globally by (group, order) and subtract each
-    group's start, taken from a table with one row per group."""
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    n = df.count()
-    if n <= single_task_rows:
-        w = Window.partitionBy(group).orderBy(*order)
-        return df.withColumn(rank_col, F.row_number().over(w) - 1)
+    in ``order`` (a total order), and ``size_col``, the rows of that group. Groups may
+    be few and huge (such as a binary label), so rows are ranked globally by (group,
+    order) and each group's start, taken from a table with one row per group, is
+    subtracted."""
     ranked = global_rank(df, [F.col(group).asc(), *order], "_grank")
     sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_gn"))
     before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(group, F.coalesce(F.sum("_gn").over(before), F.lit(0)).alias("_gstart"))
+    starts = sizes.select(group, F.col("_gn").alias(size_col), F.coalesce(F.sum("_gn").over(before), F.lit(0)).alias("_gstart"))
     return (ranked.join(F.broadcast(starts), group)
             .withColumn(rank_col, F.col("_grank") - F.col("_gstart"))
             .drop("_grank", "_gstart"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.rounding import half_up_double, ratio_half_up
-from ledgerlens.functions.tiles import SINGLE_TASK_ROWS, rank_within
+from ledgerlens.functions.tiles import rank_within
 from ledgerlens.operators.common import distinct_rows, trader_trades
 from ledgerlens.schemas import normalized
 
@@ -111,17 +111,14 @@ def split_key(seed: int) -> F.Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("user_id").cast("string")))
 
 
-def stratified_split(labelled: DataFrame, label: str = "churned", test: float = 0.25, seed: int = 42,
-                     single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def stratified_split(labelled: DataFrame, label: str = "churned", test: float = 0.25, seed: int = 42) -> DataFrame:
     """``user_id, churned, is_test``: exactly ceil(test x n_c) test rows per class,
     chosen by a seeded hash of the id, so any cluster gives the same split."""
     keyed = labelled.select("user_id", label, split_key(seed).alias("_key"))
-    ranked = rank_within(keyed, label, [F.col("_key").asc(), F.col("user_id").asc()], "_r",
-                         single_task_rows)
-    sizes = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    return (ranked.join(F.broadcast(sizes), label)
+    ranked = rank_within(keyed, label, [F.col("_key").asc(), F.col("user_id").asc()], "_r")
+    return (ranked
             .select("user_id", F.col(label).cast("int").alias(label),
-                    (F.col("_r") < F.ceil(F.col("_n") * F.lit(test))).alias("is_test")))
+                    (F.col("_r") < F.ceil(F.col("size") * F.lit(test))).alias("is_test")))
 
 
 def standardize(df: DataFrame, width: int, features: str = "features", out: str = "scaled") -> DataFrame:
@@ -146,24 +143,13 @@ def balanced_weights(train: DataFrame, label: str = "churned") -> DataFrame:
             .select("user_id", label, (F.col("_n") / (F.lit(2.0) * F.col("_nc"))).alias("weight")))
 
 
-ROWS_PER_FIT_PARTITION = 500_000
-
-
 def _fit_input(df: DataFrame, col: str, label: str = "churned") -> DataFrame:
     return df.withColumn("_vec", array_to_vector(col)).withColumn("_label", F.col(label).cast("double"))
 
 
-def _fit_rows(train: DataFrame, col: str) -> tuple[DataFrame, int]:
-    """Training rows cached for the iterative fit, in partitions sized to the data:
-    iterative solvers run one job per iteration, so tiny partitions only add
-    scheduling time, while large training sets keep one partition per
-    ``ROWS_PER_FIT_PARTITION`` rows."""
-    rows = _fit_input(train, col)
-    n = rows.count()
-    wanted = max(1, -(-n // ROWS_PER_FIT_PARTITION))
-    if wanted < rows.rdd.getNumPartitions():
-        rows = rows.coalesce(wanted)
-    return rows.persist(), n
+def _fit_rows(train: DataFrame, col: str) -> DataFrame:
+    """Training rows cached for the iterative fit; all partitions take part in it."""
+    return _fit_input(train, col).persist()
 
 
 def _score(model, test: DataFrame, label: str = "churned") -> DataFrame:
@@ -180,7 +166,7 @@ def churn_logistic(train: DataFrame, test: DataFrame, features: str = "scaled",
     MLlib minimises the weight-normalised loss plus regParam/2 |b|^2, which equals
     C x summed weighted loss + |b|^2 / 2 when regParam = 1 / (C x total weight).
     """
-    fit_rows, _ = _fit_rows(train, features)
+    fit_rows = _fit_rows(train, features)
     total_weight = fit_rows.agg(F.sum("weight")).first()[0] or 1.0
     lr = LogisticRegression(featuresCol="_vec", labelCol="_label", weightCol="weight",
                             maxIter=max_iter, regParam=1.0 / (c * total_weight), elasticNetParam=0.0,
@@ -193,7 +179,7 @@ def churn_logistic(train: DataFrame, test: DataFrame, features: str = "scaled",
 def fit_forest(train: DataFrame, features: str = "features", trees: int = 200, depth: int = 8,
                seed: int = 42, max_bins: int = 128):
     """Fit the class-weighted random forest (square root of the features per split)."""
-    fit_rows, _ = _fit_rows(train, features)
+    fit_rows = _fit_rows(train, features)
     # A larger node-statistics budget splits more nodes per pass over the data;
     # cached node ids spare deep trees from re-walking every tree per row.
     rf = RandomForestClassifier(featuresCol="_vec", labelCol="_label", weightCol="weight",

@@ -46,4 +46,4 @@ def two_proportion_ztest(df: DataFrame, group: str = "arm", outcome: str = "d7",
         half_up_double(F.lit(100.0) * (F.col("p2") - F.col("p1")), 2).alias("lift"),
         half_up_double("_z", 2).alias("z"),
         half_up_double("_p", 4).alias("p_value"),
-        (F.col("_p") < alpha).alias("significant"))
+        (half_up_double("_p", 4) < alpha).alias("significant"))

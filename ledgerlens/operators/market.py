@@ -141,10 +141,14 @@ def price_order_fills(orders: DataFrame, klines: DataFrame, assets: DataFrame,
               .join(bars, ["base_asset_id", "_day"], "left")
               .join(F.broadcast(fee_rate_table(spark, rates)), "vip_level", "left"))
     price = F.coalesce("price", "_close", "list_price").cast(T.DecimalType(20, 8))
-    # decimal(18,8) x decimal(19,8) is decimal(38,16): the product is exact.
-    exact = price.cast(T.DecimalType(18, 8)) * F.col("qty").cast(T.DecimalType(19, 8))
-    amount = F.round(exact, 8).cast(T.DecimalType(24, 8))
+    # price x qty can need more digits than a decimal holds, so the whole units and the
+    # rest are priced separately. Both products are exact; only the second needs rounding.
+    units = F.floor("qty").cast(T.DecimalType(16, 0))
+    rest = (F.col("qty") - units).cast(T.DecimalType(8, 8))
+    amount = ((price * units).cast(T.DecimalType(30, 8))
+              + F.round(price * rest, 8).cast(T.DecimalType(30, 8))).cast(T.DecimalType(30, 8))
     fee = F.round(amount * F.col("rate"), 8).cast(T.DecimalType(20, 8))
+    amount = amount.cast(T.DecimalType(24, 8))
     return priced.select(
         "order_id", "user_id", "base_asset_id",
         F.concat(F.col("symbol"), F.lit("/" + QUOTE)).alias("symbol"),

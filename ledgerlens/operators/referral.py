@@ -24,7 +24,7 @@ def referral_links(users: DataFrame) -> DataFrame:
     return users.select("user_id").join(linked, "user_id", "left")
 
 
-def referral_chain_roots(users: DataFrame, max_rounds: int = 64) -> DataFrame:
+def referral_chain_roots(users: DataFrame) -> DataFrame:
     """Per account: root_id (the first account without a link) and depth."""
     spark = users.sparkSession
     checkpoint_root(spark)
@@ -38,9 +38,7 @@ def referral_chain_roots(users: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("parent").isNotNull(), F.lit(1)).alias("dist"),
     ).checkpoint(eager=True)
     pending = state.where(F.col("root_id").isNull()).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         target = state.select(F.col("user_id").alias("ptr"), F.col("root_id").alias("t_root"),
                               F.col("depth").alias("t_depth"), F.col("ptr").alias("t_ptr"),
                               F.col("dist").alias("t_dist"))

@@ -5,24 +5,28 @@ from __future__ import annotations
 from ledgerlens.plans.analytics_sql import ratio
 
 CHURN_FEATURES_SQL = """
-WITH t AS (
-  SELECT user_id, count(*) AS trades, sum(amount) AS gmv, sum(fee) AS fee,
-         count(DISTINCT CAST(ts AS DATE)) AS active_days, max(CAST(ts AS DATE)) AS last_day
-  FROM (SELECT DISTINCT * FROM fact_trade WHERE user_id IS NOT NULL) x GROUP BY user_id),
-l AS (SELECT user_id, count(DISTINCT id) AS logins FROM fact_login GROUP BY user_id),
-d AS (SELECT user_id, count(*) AS deposit_cnt, sum(amount_usd) AS deposit_usd
-      FROM (SELECT DISTINCT * FROM fact_deposit_withdraw WHERE upper(trim(direction)) = 'DEPOSIT') y
-      GROUP BY user_id)
-SELECT u.user_id, CAST(coalesce(u.kyc_level, 0) AS INTEGER) AS kyc_level,
-       CAST(u.vip_level AS INTEGER) AS vip_level, lower(trim(u.reg_channel)) AS reg_channel,
-       CAST(date_diff('day', CAST(u.reg_time AS DATE), DATE '2026-07-01') AS INTEGER) AS account_age_days,
-       coalesce(t.trades, 0) AS trades, CAST(coalesce(t.gmv, 0) AS DECIMAL(34,8)) AS gmv,
-       CAST(coalesce(t.fee, 0) AS DECIMAL(30,8)) AS fee, coalesce(t.active_days, 0) AS active_days,
-       CAST(coalesce(date_diff('day', t.last_day, DATE '2026-07-01'), 999) AS INTEGER) AS days_since_last_trade,
-       coalesce(l.logins, 0) AS logins, coalesce(d.deposit_cnt, 0) AS deposit_cnt,
-       CAST(coalesce(d.deposit_usd, 0) AS DECIMAL(34,8)) AS deposit_usd
-FROM dim_user u LEFT JOIN t ON t.user_id = u.user_id LEFT JOIN l ON l.user_id = u.user_id
-LEFT JOIN d ON d.user_id = u.user_id
+WITH activity AS (
+  SELECT user_id, 'trade' AS kind, trade_id AS id, any_value(CAST(ts AS DATE)) AS day,
+         any_value(amount) AS value, any_value(fee) AS fee FROM fact_trade GROUP BY user_id, trade_id
+  UNION ALL
+  SELECT user_id, 'login', id, NULL, NULL, NULL FROM fact_login GROUP BY user_id, id
+  UNION ALL
+  SELECT user_id, 'deposit', id, NULL, any_value(amount_usd), NULL FROM fact_deposit_withdraw
+  WHERE lower(trim(direction)) = 'deposit' GROUP BY user_id, id),
+per_user AS (
+  SELECT user_id, map_from_entries(list((kind, row(n, value, fee, days, last)))) AS of
+  FROM (SELECT user_id, kind, count(*) AS n, sum(value) AS value, sum(fee) AS fee, count(DISTINCT day) AS days,
+               max(day) AS last FROM activity GROUP BY user_id, kind) k
+  GROUP BY user_id)
+SELECT user_id, CAST(coalesce(kyc_level, 0) AS INTEGER) AS kyc_level, CAST(vip_level AS INTEGER) AS vip_level,
+       lower(trim(reg_channel)) AS reg_channel,
+       CAST(DATE '2026-07-01' - CAST(reg_time AS DATE) AS INTEGER) AS account_age_days,
+       coalesce(of['trade'][1], 0) AS trades, CAST(coalesce(of['trade'][2], 0) AS DECIMAL(34,8)) AS gmv,
+       CAST(coalesce(of['trade'][3], 0) AS DECIMAL(30,8)) AS fee, coalesce(of['trade'][4], 0) AS active_days,
+       CAST(coalesce(DATE '2026-07-01' - of['trade'][5], 999) AS INTEGER) AS days_since_last_trade,
+       coalesce(of['login'][1], 0) AS logins, coalesce(of['deposit'][1], 0) AS deposit_cnt,
+       CAST(coalesce(of['deposit'][2], 0) AS DECIMAL(34,8)) AS deposit_usd
+FROM dim_user LEFT JOIN per_user USING (user_id)
 """
 
 CHURN_LABEL_SQL = f"""

@@ -19,7 +19,7 @@ from ledgerlens.operators import warehouse as wh
 from ledgerlens.plans import churn as C
 from ledgerlens.plans import reports as R
 from ledgerlens.session import scratch_path
-from ledgerlens.sources.lake import create_layer, materialize_layer, publish_view
+from ledgerlens.sources.lake import create_layer, materialize_layer, parquet_write, publish_view
 from ledgerlens.sources.tables import SourceTables
 
 AS_OF = "2026-07-01"
@@ -81,9 +81,9 @@ def refresh(spark: SparkSession, source_dir: str, work_dir: str, as_of: str = AS
     report and the churn model. Returns ``(name, row_count, status)``."""
     t = SourceTables(spark, source_dir)
     counts = with_retry(lambda: build_warehouse(spark, t, f"{work_dir}/warehouse", as_of))
-    checks = with_retry(lambda: warehouse_quality(spark).persist())
-    failed = checks.where(~F.col("passed")).count()
-    checks.write.mode("overwrite").parquet(f"{work_dir}/quality_report")
+    # Writing the report runs the checks, so a check that fails at run time is retried.
+    report = with_retry(lambda: parquet_write(warehouse_quality(spark), f"{work_dir}/quality_report"))
+    failed = spark.read.parquet(report).where(~F.col("passed")).count()
     status = "passed" if failed == 0 else "checks_failed"
     if failed == 0:
         with_retry(lambda: R.run_python_analysis(spark, source_dir, f"{work_dir}/analysis").collect())

@@ -85,7 +85,7 @@ def summary_lines(dau_summary: DataFrame, top_asset: DataFrame, curve: DataFrame
 
 
 def run_python_analysis(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
-    """Daily active traders, revenue by asset, the retention curve and the A/B test, as
+    """Daily active traders, revenue by asset, retention and the A/B test, as
     result sets, chart series (CSV) and a text summary."""
     dau = A.daily_active_users(spark, source_dir)
     results = {
@@ -94,10 +94,12 @@ def run_python_analysis(spark: SparkSession, source_dir: str, output_dir: str) -
         "revenue_by_asset": A.revenue_by_asset(spark, source_dir),
         "top_fee_asset": A.top_fee_asset(spark, source_dir),
         "retention_curve": A.retention_curve(spark, source_dir),
+        "cohort_retention": A.cohort_retention(spark, source_dir),
         "two_proportion_ztest": A.two_proportion_ztest(spark, source_dir),
     }
     manifest = deliver(spark, results, output_dir,
-                       csv={"daily_active_users", "revenue_by_asset", "retention_curve"})
+                       csv={"daily_active_users", "revenue_by_asset", "retention_curve", "cohort_retention",
+                            "two_proportion_ztest"})
     read = {k: spark.read.parquet(f"{output_dir}/{k}") for k in results}
     text = summary_lines(read["dau_summary"], read["top_fee_asset"], read["retention_curve"],
                          read["two_proportion_ztest"])

@@ -1,40 +1,49 @@
 """Streaming and incremental jobs over the landed source tables.
 
-Each run streams the table's files from ``source_dir`` into fresh tables under
-the session's shared work folder and returns the final table.
+Each job streams a table's files into tables of its own under the session's shared work
+folder and returns the final table. Job and source share one folder, so a later run goes
+on after the last committed batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.session import scratch_path
-from ledgerlens.sources.tables import SourceTables
+from ledgerlens.session import job_path
+from ledgerlens.sources.lake import is_folder
+from ledgerlens.sources.tables import SourceTables, table_path
 from ledgerlens.streaming import orders as so
 from ledgerlens.streaming import trades as st
 
 
+def landed_files(spark: SparkSession, source_dir: str, table: str) -> tuple[str, str]:
+    """The folder and file pattern to stream a table from, whether it is one file or a
+    folder of files."""
+    path = table_path(source_dir, table)
+    return (path, "*.parquet") if is_folder(spark, path) else (source_dir, f"{table}.parquet")
+
+
 def stream_trade_dedup_sink(spark: SparkSession, source_dir: str) -> DataFrame:
-    return st.stream_trade_dedup_sink(spark, source_dir, "fact_trade.parquet",
-                                      scratch_path(spark, "stream_trade_dedup_sink"))
+    return st.stream_trade_dedup_sink(spark, *landed_files(spark, source_dir, "fact_trade"),
+                                      job_path(spark, "stream_trade_dedup_sink", source_dir))
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return st.stream_daily_revenue(spark, source_dir, "fact_trade.parquet",
-                                   scratch_path(spark, "stream_daily_revenue"))
+    return st.stream_daily_revenue(spark, *landed_files(spark, source_dir, "fact_trade"),
+                                   job_path(spark, "stream_daily_revenue", source_dir))
 
 
 def incremental_user_daily_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    return st.incremental_user_daily_merge(spark, source_dir, "fact_trade.parquet", t.assets, t.users,
-                                           scratch_path(spark, "incremental_user_daily_merge"))
+    return st.incremental_user_daily_merge(spark, *landed_files(spark, source_dir, "fact_trade"), t.assets, t.users,
+                                           job_path(spark, "incremental_user_daily_merge", source_dir))
 
 
 def order_log_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    return so.upsert_order_log(spark, source_dir, "fact_order.parquet",
-                               scratch_path(spark, "order_log_upsert"))
+    return so.upsert_order_log(spark, *landed_files(spark, source_dir, "fact_order"),
+                               job_path(spark, "order_log_upsert", source_dir))
 
 
 def stream_order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return so.stream_order_status_mix(spark, source_dir, "fact_order.parquet",
-                                      scratch_path(spark, "stream_order_status_mix"))
+    return so.stream_order_status_mix(spark, *landed_files(spark, source_dir, "fact_order"),
+                                      job_path(spark, "stream_order_status_mix", source_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -78,6 +79,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def job_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder that every run of job ``name`` over ``source`` shares."""
+    base = spark.conf.get("ledgerlens.work.dir", None) or checkpoint_root(spark)
+    return f"{base.rstrip('/')}/ledgerlens/{name}-{zlib.crc32(source.rstrip('/').encode()):08x}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of ``name``."""
     base = spark.conf.get("ledgerlens.work.dir", None) or checkpoint_root(spark)

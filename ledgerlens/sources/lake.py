@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 def parquet_write(df: DataFrame, path: str, partition_by: Sequence[str] | str | None = None,
                   mode: str = "overwrite") -> str:
     """Write ``df`` as a Parquet table at ``path`` (overwritten by default)."""
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(path)
@@ -35,6 +35,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as tables of many files are."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def create_layer(spark: SparkSession, layer: str, location: str) -> None:
     """A catalog namespace (database) for one warehouse layer, stored under ``location``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")
@@ -45,7 +53,8 @@ def materialize_layer(df: DataFrame, layer: str, name: str, location: str,
     """Publish ``df`` as table ``layer.name`` at ``location``, fully rebuilt, and return
     the table as written."""
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    writer = df.write.mode("overwrite").format("parquet").option("path", location).option(
+        "partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.saveAsTable(f"{layer}.{name}")
