@@ -16,6 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
@@ -182,7 +183,7 @@ def decode_documents(encoded: DataFrame, model_file: str, ids: str = "ids", text
             out = pa.array([None if x is None else t for x, t in zip(lists, texts)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, out], [*batch.schema.names, text])
 
-    return encoded.mapInArrow(decode, encoded.schema.add(text, "string"))
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField(text, StringType())]))
 
 
 def encode_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
