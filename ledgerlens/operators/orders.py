@@ -28,13 +28,6 @@ def latest_order_versions(versions: DataFrame) -> DataFrame:
         normalized(c).alias(c) if c in ("side", "status") else F.col(c) for c in ORDER_COLUMNS])
 
 
-def merge_order_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of versions into a current-state table: an order's row is
-    replaced only by a version with a greater update_ts."""
-    cols = list(ORDER_COLUMNS)
-    return latest_order_versions(current.select(*cols).unionByName(batch.select(*cols)))
-
-
 def status_counts(current: DataFrame) -> DataFrame:
     """Orders per current status."""
     return current.groupBy("status").agg(F.count(F.lit(1)).alias("cnt"))

@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerlens.operators.orders import ORDER_COLUMNS, latest_order_versions, merge_order_versions
-from ledgerlens.schemas import SCHEMAS, normalized
+from ledgerlens.operators.orders import ORDER_COLUMNS, latest_order_versions, status_counts
+from ledgerlens.schemas import SCHEMAS
 from ledgerlens.streaming.trades import run_batches
-from ledgerlens.streaming.versions import BucketedVersions, VersionedTable
+from ledgerlens.streaming.versions import VersionedTable
 
 
 def read_order_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet",
@@ -25,122 +18,57 @@ def read_order_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.p
     return reader.parquet(landing_dir)
 
 
-def order_bucket(buckets: int):
-    """Hash bucket of an order id, stable across runs and versions."""
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-
-
 class CurrentOrders:
-    """Current-state order table merged batch by batch: an order's row is replaced
-    only by a version with a greater update_ts, so late or replayed versions never
-    move an order back.
-
-    Orders are hash-bucketed by order_id; a batch reads and rewrites only the
-    buckets its orders fall in (see :class:`BucketedVersions`). The list of
-    touched buckets is at most ``buckets`` rows, so it is safe to collect.
-    Choose ``buckets`` so that one bucket is a small share of the table (a
-    batch's rewrite is the buckets it touches); it is fixed for a table's life.
+    """Current-state order table, stored as a merged base and the batches since.
+
+    A batch writes the newest version of its own orders only. Once ``merge_after``
+    batches have gathered, the next one first merges them into a new base, so a batch's
+    share of that rewriting is ``1 / merge_after`` of the table. An order's row is its
+    version with the greatest update_ts, so late or replayed versions never move an
+    order back.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, merge_after: int = 32):
         self.spark = spark
-        self.buckets = buckets
-        self.table = BucketedVersions(spark, root, buckets)
+        self.merge_after = merge_after
+        self.base = VersionedTable(spark, f"{root}/base")
+        self.batches = VersionedTable(spark, f"{root}/batches")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = (latest_order_versions(batch.select(*ORDER_COLUMNS))
-                    .withColumn("bucket", order_bucket(self.buckets)).persist())
-        try:
-            touched = {r[0] for r in incoming.select("bucket").distinct().collect()}
-            if not touched:
-                return
-            prev = self.table.read(self.table.bucket_paths(batch_id, touched), SCHEMAS["fact_order"])
-            merged = incoming.drop("bucket") if prev is None else merge_order_versions(
-                prev, incoming.drop("bucket"))
-            self.table.write(merged.withColumn("bucket", order_bucket(self.buckets)), batch_id)
-        finally:
-            incoming.unpersist()
-
-    def read(self) -> DataFrame:
-        current = self.table.read(self.table.bucket_paths(), SCHEMAS["fact_order"])
-        if current is None:
-            return self.spark.createDataFrame([], SCHEMAS["fact_order"])
-        return current.select(*ORDER_COLUMNS)
+        recent = self._recent(batch_id)
+        if len(recent) >= self.merge_after:
+            self.base.write(self.read(batch_id), recent[-1])
+            self.base.drop_replaced(recent[-1])
+            self.batches.drop_replaced(recent[-1] + 1)
+        self.batches.write(latest_order_versions(batch.select(*ORDER_COLUMNS)), batch_id)
+
+    def _recent(self, before: int | None) -> list[int]:
+        """Batches older than ``before`` that the base does not hold yet."""
+        base = self.base.latest_before(before)
+        return [v for v in self.batches.versions()
+                if (base is None or v > base) and (before is None or v < before)]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it was before batch ``before`` (by default after the last one)."""
+        base = self.base.latest_before(before)
+        paths = [self.batches.path(v) for v in self._recent(before)]
+        if base is not None:
+            paths.append(self.base.path(base))
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS["fact_order"]).select(*ORDER_COLUMNS)
+        return latest_order_versions(self.spark.read.schema(SCHEMAS["fact_order"]).parquet(*paths))
 
 
 def upsert_order_log(spark: SparkSession, landing_dir: str, pattern: str, work_dir: str,
-                     files_per_batch: int | None = 1, buckets: int = 64) -> DataFrame:
+                     files_per_batch: int | None = 1) -> DataFrame:
     """Stream the order version log into the current-state order table; return it."""
-    table = CurrentOrders(spark, f"{work_dir}/current_orders", buckets)
+    table = CurrentOrders(spark, f"{work_dir}/current_orders")
     run_batches(read_order_stream(spark, landing_dir, pattern, files_per_batch), table.merge,
                 f"{work_dir}/checkpoint")
     return table.read()
 
 
-# The state function below runs in Python workers. Pickling this module's
-# functions by value ships the function itself, so executors need only pandas
-# and PySpark, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DELTA_SCHEMA = "status string, delta long"
-STATE_SCHEMA = "update_us long, status string"
-
-
-def track_latest_status(key: tuple, batches: Iterator[pd.DataFrame],
-                        state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: keep the newest (update time, status) seen; when a newer version
-    arrives, emit -1 for the old status and +1 for the new one."""
-    stored_us, stored_status = state.get if state.exists else (None, None)
-    best_us, best_status = stored_us, stored_status
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["update_us"].idxmax()
-        us = int(pdf.at[i, "update_us"])
-        if best_us is None or us > best_us:
-            best_us, best_status = us, pdf.at[i, "status"]
-    if best_us is not None and (stored_us is None or best_us > stored_us):
-        state.update((best_us, best_status))
-        rows = [(best_status, 1)] + ([(stored_status, -1)] if stored_us is not None else [])
-        yield pd.DataFrame(rows, columns=["status", "delta"])
-
-
-class StatusCounts:
-    """A small versioned table of orders per status, updated from status deltas."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = VersionedTable(spark, root)
-
-    def apply(self, deltas: DataFrame, batch_id: int) -> None:
-        prev = self.table.latest_before(batch_id)
-        change = deltas.groupBy("status").agg(F.sum("delta").alias("cnt"))
-        if prev is not None:
-            change = change.unionByName(self.table.read(prev)).groupBy("status").agg(
-                F.sum("cnt").alias("cnt"))
-        self.table.write(change.coalesce(1), batch_id)
-
-    def read(self) -> DataFrame:
-        latest = self.table.latest_before(None)
-        if latest is None:
-            return self.spark.createDataFrame([], "status string, cnt bigint")
-        return (self.table.read(latest).where(F.col("cnt") > 0)
-                .select("status", F.col("cnt").cast("bigint").alias("cnt")))
-
-
-def status_deltas(versions: DataFrame) -> DataFrame:
-    """Stream of per-status count changes from a stream of order versions."""
-    prepared = versions.select(
-        "order_id", normalized("status").alias("status"),
-        F.unix_micros(F.col("update_ts").cast("timestamp")).alias("update_us"))
-    return prepared.groupBy("order_id").applyInPandasWithState(
-        track_latest_status, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
 def stream_order_status_mix(spark: SparkSession, landing_dir: str, pattern: str, work_dir: str,
                             files_per_batch: int | None = 1) -> DataFrame:
-    """Live orders per current status from the order version stream; return the counts."""
-    counts = StatusCounts(spark, f"{work_dir}/status_counts")
-    deltas = status_deltas(read_order_stream(spark, landing_dir, pattern, files_per_batch))
-    run_batches(deltas, counts.apply, f"{work_dir}/checkpoint")
-    return counts.read()
+    """Orders per current status, counted on the table that the order stream maintains."""
+    return status_counts(upsert_order_log(spark, landing_dir, pattern, work_dir, files_per_batch))

@@ -84,6 +84,8 @@ class DailyRevenue:
             kept = self.result.read(prev).where(~F.col("trade_date").isin(dates))
             touched = touched.unionByName(kept)
         self.result.write(touched.coalesce(1), batch_id)
+        if prev is not None:  # a replay of this batch needs the version before it
+            self.result.drop_replaced(prev)
 
     def read(self) -> DataFrame:
         latest = self.result.latest_before(None)

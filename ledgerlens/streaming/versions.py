@@ -14,6 +14,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[int] = set()
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -42,65 +43,17 @@ class VersionedTable:
         older = [v for v in self.versions() if version is None or v < version]
         return older[-1] if older else None
 
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(version))
+    def read(self, *versions: int) -> DataFrame:
+        return self.spark.read.parquet(*map(self.path, versions))
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
+        self._written.add(version)
 
-
-class BucketedVersions:
-    """A hash-bucketed table kept as per-bucket versions: ``<root>/v=<batch_id>/bucket=<k>``.
-
-    A batch writes new versions of only the buckets it touches; a bucket's content
-    is its newest committed version. The rewrite a batch costs is therefore bounded
-    by the buckets it touches (at most ``1/buckets`` of the table each), not by the
-    size of the whole table. Versions are never changed after commit, so a batch
-    replayed after a stop reads the same inputs and writes the same version.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self._versions = VersionedTable(spark, root)
-
-    def bucket_paths(self, before: int | None = None,
-                     wanted: set[int] | None = None) -> dict[int, str]:
-        """bucket -> folder of its newest committed version older than ``before``.
-
-        Versions are listed newest first and the walk stops once every wanted
-        bucket is found, so a batch that rewrote every bucket ends the listing.
-        """
-        fs, jvm = self._versions._fs()
-        wanted = set(range(self.buckets)) if wanted is None else set(wanted)
-        found: dict[int, str] = {}
-        for version in reversed(self._versions.versions()):
-            if before is not None and version >= before:
-                continue
-            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(self._versions.path(version))):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith("bucket="):
-                    bucket = int(name[len("bucket="):])
-                    if bucket in wanted and bucket not in found:
-                        found[bucket] = f"{self._versions.path(version)}/{name}"
-            if len(found) == len(wanted):
-                break
-        return found
-
-    def read(self, paths: dict[int, str], schema) -> DataFrame | None:
-        if not paths:
-            return None
-        return self.spark.read.schema(schema).parquet(*[paths[b] for b in sorted(paths)])
-
-    def write(self, df: DataFrame, version: int, bucket_col: str = "bucket") -> None:
-        """Write ``df`` (holding only touched buckets) as version ``version``.
-
-        The version folder is replaced whole (static overwrite), which also leaves
-        the ``_SUCCESS`` marker that dynamic partition overwrite would not. The
-        rebalance groups rows by bucket, and adaptive execution splits a large
-        bucket across several tasks (several files) instead of one.
-        """
-        (df.hint("rebalance", bucket_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy(bucket_col)
-         .parquet(self._versions.path(version)))
+    def drop_replaced(self, before: int) -> None:
+        """Delete the versions below ``before`` that this object wrote. Those of earlier
+        runs stay; nothing reads them any more."""
+        fs, jvm = self._fs()
+        for version in [v for v in self._written if v < before]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(version)), True)
+            self._written.remove(version)

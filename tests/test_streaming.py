@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import kpis, orders, warehouse
-from ledgerlens.session import RECOMMENDED_CONF
 from ledgerlens.sources.tables import SourceTables
 from ledgerlens.streaming import orders as so
 from ledgerlens.streaming import trades as st
@@ -106,44 +105,36 @@ def test_order_streams_never_move_back(spark, odd_dir, odd_tables, scratch, reve
     assert mix.agg(F.sum("cnt")).first()[0] == odd_tables.orders.select("order_id").distinct().count()
 
 
-def test_order_batch_rewrites_only_the_buckets_it_touches(spark, odd_tables, scratch):
-    root = os.path.join(scratch, "current")
-    table = so.CurrentOrders(spark, root, buckets=8)
+def test_order_batch_writes_only_its_own_orders(spark, odd_tables, scratch):
+    table = so.CurrentOrders(spark, os.path.join(scratch, "current"))
     table.merge(odd_tables.orders, 0)
-    with_bucket = odd_tables.orders.withColumn("b", so.order_bucket(8))
-    hot = with_bucket.where(F.col("order_id").isNotNull()).first()["b"]
-    table.merge(with_bucket.where(F.col("b") == hot).drop("b"), 1)
-    written = [d for d in os.listdir(os.path.join(root, "v=1")) if d.startswith("bucket=")]
-    assert written == [f"bucket={hot}"]
+    one = odd_tables.orders.where(F.col("order_id").isNotNull()).first()["order_id"]
+    table.merge(odd_tables.orders.where(F.col("order_id") == one), 1)
+    assert table.batches.read(1).count() == 1
     assert rows(table.read()) == rows(orders.latest_order_versions(odd_tables.orders))
 
 
-def test_status_mix_with_rocksdb_state(spark, odd_dir, odd_tables, scratch):
-    conf = {"spark.sql.streaming.stateStore.providerClass": RECOMMENDED_CONF[
-                "spark.sql.streaming.stateStore.providerClass"],
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
-    before = {k: spark.conf.get(k, None) for k in conf}
+def test_merged_order_batches_are_deleted(spark, odd_dir, odd_tables, scratch):
+    paths = land(odd_dir, "fact_order", os.path.join(scratch, "all"), parts=6)
+    table = so.CurrentOrders(spark, os.path.join(scratch, "current"), merge_after=2)
+    for i, p in enumerate(paths):
+        table.merge(spark.read.parquet(p), i)
+    assert (table.base.versions(), table.batches.versions()) == ([3], [4, 5])
+    assert rows(table.read()) == rows(orders.latest_order_versions(odd_tables.orders))
+
+
+def test_status_mix_goes_on_after_a_stop(spark, odd_dir, odd_tables, scratch):
     paths = land(odd_dir, "fact_order", os.path.join(scratch, "all"), parts=3)
     landing = os.path.join(scratch, "landing")
-    try:
-        for k, v in conf.items():
-            spark.conf.set(k, v)
-        stage(paths, landing, 2)
-        so.stream_order_status_mix(spark, landing, "*.parquet", os.path.join(scratch, "mix"))
-        stage(paths, landing, 3)
+    for landed in (2, 3):
+        stage(paths, landing, landed)
         mix = so.stream_order_status_mix(spark, landing, "*.parquet", os.path.join(scratch, "mix"))
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
     assert rows(mix) == rows(orders.status_counts(orders.latest_order_versions(odd_tables.orders)))
 
 
 def test_replayed_order_batch_leaves_the_table_unchanged(spark, odd_dir, odd_tables, scratch):
     paths = land(odd_dir, "fact_order", os.path.join(scratch, "all"), parts=3)
-    table = so.CurrentOrders(spark, os.path.join(scratch, "current"), buckets=4)
+    table = so.CurrentOrders(spark, os.path.join(scratch, "current"), merge_after=2)
     for i, p in enumerate(paths):
         table.merge(spark.read.parquet(p), i)
     want = rows(orders.latest_order_versions(odd_tables.orders))
