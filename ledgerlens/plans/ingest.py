@@ -1,50 +1,45 @@
 """Ingest jobs: publish clean source tables from the landed extracts in ``source_dir``.
 
-Outputs go to a fresh folder under the session's shared work folder; each job
-returns the clean table as written.
+Each job and source have one table under the session's shared work folder, which every
+run overwrites; a job returns the clean table as written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.session import scratch_path
+from ledgerlens.session import job_path
 from ledgerlens.sources import ingest as ing
 from ledgerlens.sources.tables import SourceTables
 
 
 def trade_landing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    out = scratch_path(spark, "trade_landing_ingest")
-    return ing.ingest_trades(spark, t.path("fact_trade"), t.users, t.assets, f"{out}/fact_trade",
-                             f"{out}/fact_trade_quarantine")
+    return ing.ingest_trades(spark, t.path("fact_trade"), t.users, t.assets,
+                             job_path(spark, "trade_landing_ingest", source_dir))
 
 
 def user_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    return ing.load_users(spark, t.path("dim_user"), f"{scratch_path(spark, 'user_dimension_load')}/dim_user")
+    return ing.load_users(spark, t.path("dim_user"), job_path(spark, "user_dimension_load", source_dir))
 
 
 def asset_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    return ing.load_assets(spark, t.path("dim_asset"),
-                           f"{scratch_path(spark, 'asset_dimension_load')}/dim_asset")
+    return ing.load_assets(spark, t.path("dim_asset"), job_path(spark, "asset_dimension_load", source_dir))
 
 
 def cash_movement_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    out = scratch_path(spark, "cash_movement_ingest")
     return ing.ingest_cash(spark, t.path("fact_deposit_withdraw"), t.users,
-                           f"{out}/fact_deposit_withdraw", f"{out}/fact_deposit_withdraw_quarantine")
+                           job_path(spark, "cash_movement_ingest", source_dir))
 
 
 def login_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    out = scratch_path(spark, "login_ingest")
-    return ing.ingest_logins(spark, t.path("fact_login"), t.users, f"{out}/fact_login",
-                             f"{out}/fact_login_quarantine")
+    return ing.ingest_logins(spark, t.path("fact_login"), t.users, job_path(spark, "login_ingest", source_dir))
 
 
 def kline_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    return ing.ingest_bars(spark, t.path("fact_kline"), f"{scratch_path(spark, 'kline_ingest')}/fact_kline")
+    return ing.ingest_bars(spark, t.path("fact_kline"), job_path(spark, "kline_ingest", source_dir))

@@ -2,7 +2,7 @@
 rows, quarantine invalid rows with a reason and overwrite the clean tables.
 
 Each job classifies every distinct key once (clean or quarantined, never both),
-writes both outputs by full overwrite and returns the clean table as written, so a
+overwrites one table partitioned by that and returns its clean rows as written, so a
 rerun on the same input gives the same tables.
 """
 
@@ -32,18 +32,14 @@ def _known(df: DataFrame, key: str, ids: DataFrame, id_col: str, flag: str) -> D
     return df.join(known, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def _split_write(classified: DataFrame, columns: list[str], out_path: str, quarantine_path: str,
-                 partition_by: str | None = None) -> DataFrame:
-    classified = classified.persist()
-    try:
-        clean = classified.where(F.col("reason").isNull()).select(*columns)
-        parquet_write(clean, out_path, partition_by)
-        parquet_write(classified.where(F.col("reason").isNotNull()).select(*columns, "reason"),
-                      quarantine_path)
-    finally:
-        classified.unpersist()
-    spark = classified.sparkSession
-    return spark.read.parquet(out_path).select(*columns)
+def _split_write(classified: DataFrame, columns: list[str], out_path: str) -> DataFrame:
+    """Write clean and quarantined rows in one pass, as the partitions
+    ``clean`` and ``quarantined`` of ``outcome``; return the clean ones."""
+    split = classified.select(
+        *columns, "reason", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined").alias("outcome"))
+    parquet_write(split, out_path, "outcome")
+    return (classified.sparkSession.read.schema(split.schema).parquet(out_path)
+            .where(F.col("outcome") == "clean").select(*columns))
 
 
 TRADE_COLUMNS = ["trade_id", "user_id", "base_asset_id", "symbol", "side", "price", "qty",
@@ -66,11 +62,10 @@ def classify_trades(trades: DataFrame, users: DataFrame, assets: DataFrame) -> D
 
 
 def ingest_trades(spark: SparkSession, landing_path: str, users: DataFrame, assets: DataFrame,
-                  out_path: str, quarantine_path: str, partition_by: str | None = None) -> DataFrame:
+                  out_path: str) -> DataFrame:
     """Read landed trade files with the declared schema and publish the clean trade table."""
     landed = read_table(spark, landing_path, "fact_trade")
-    return _split_write(classify_trades(landed, users, assets), TRADE_COLUMNS, out_path,
-                        quarantine_path, partition_by)
+    return _split_write(classify_trades(landed, users, assets), TRADE_COLUMNS, out_path)
 
 
 USER_COLUMNS = ["user_id", "reg_time", "country", "kyc_level", "reg_channel", "referrer_id", "vip_level"]
@@ -117,10 +112,9 @@ def classify_cash(cash: DataFrame, users: DataFrame) -> DataFrame:
     return c.withColumn("reason", reason)
 
 
-def ingest_cash(spark: SparkSession, raw_path: str, users: DataFrame, out_path: str,
-                quarantine_path: str) -> DataFrame:
+def ingest_cash(spark: SparkSession, raw_path: str, users: DataFrame, out_path: str) -> DataFrame:
     return _split_write(classify_cash(read_table(spark, raw_path, "fact_deposit_withdraw"), users),
-                        CASH_COLUMNS, out_path, quarantine_path)
+                        CASH_COLUMNS, out_path)
 
 
 LOGIN_COLUMNS = ["id", "user_id", "login_ts", "device"]
@@ -132,10 +126,9 @@ def classify_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
     return lg.withColumn("reason", F.when(~F.col("_user_ok"), "unknown_user"))
 
 
-def ingest_logins(spark: SparkSession, raw_path: str, users: DataFrame, out_path: str,
-                  quarantine_path: str) -> DataFrame:
+def ingest_logins(spark: SparkSession, raw_path: str, users: DataFrame, out_path: str) -> DataFrame:
     return _split_write(classify_logins(read_table(spark, raw_path, "fact_login"), users),
-                        LOGIN_COLUMNS, out_path, quarantine_path)
+                        LOGIN_COLUMNS, out_path)
 
 
 def ingest_bars(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:

@@ -13,25 +13,29 @@ from ledgerlens.sources.tables import SourceTables
 def test_trades_clean_plus_quarantine_cover_all(spark, odd_dir, scratch):
     t = SourceTables(spark, odd_dir)
     out = os.path.join(scratch, "fact_trade")
-    q = os.path.join(scratch, "quarantine")
-    clean = ingest.ingest_trades(spark, t.path("fact_trade"), t.users, t.assets, out, q)
-    quarantined = spark.read.parquet(q)
+    clean = ingest.ingest_trades(spark, t.path("fact_trade"), t.users, t.assets, out)
+    quarantined = spark.read.parquet(out).where("outcome = 'quarantined'")
     ids = clean.select("trade_id").union(quarantined.select("trade_id"))
-    assert ids.count() == ids.distinct().count() == t.trades.select("trade_id").distinct().count()
+    total = ids.count()
+    assert total == ids.distinct().count() == t.trades.select("trade_id").distinct().count()
     assert clean.where(~F.col("side").isin("BUY", "SELL") | (F.col("amount") <= 0)).count() == 0
     reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
     first = sorted(clean.collect())
     assert reasons <= {"null_user", "unknown_user", "unknown_asset", "invalid_side", "non_positive_amount"}
-    again = ingest.ingest_trades(spark, t.path("fact_trade"), t.users, t.assets, out, q)
+    again = ingest.ingest_trades(spark, t.path("fact_trade"), t.users, t.assets, out)
     assert sorted(again.collect()) == first
+    nothing = ingest.ingest_trades(spark, t.path("fact_trade"), t.users.limit(0), t.assets, out)
+    assert nothing.count() == 0
+    assert spark.read.parquet(out).count() == total
 
 
 def test_cash_and_logins(spark, odd_dir, scratch):
     t = SourceTables(spark, odd_dir)
-    cash = ingest.ingest_cash(spark, t.path("fact_deposit_withdraw"), t.users, f"{scratch}/c", f"{scratch}/cq")
+    cash = ingest.ingest_cash(spark, t.path("fact_deposit_withdraw"), t.users, f"{scratch}/c")
     assert cash.where(~F.col("direction").isin("DEPOSIT", "WITHDRAW") | (F.col("amount_usd") <= 0)).count() == 0
-    total = cash.count() + spark.read.parquet(f"{scratch}/cq").count()
+    total = cash.count() + spark.read.parquet(f"{scratch}/c").where("outcome = 'quarantined'").count()
     assert total == t.cash.select("id").distinct().count()
-    logins = ingest.ingest_logins(spark, t.path("fact_login"), t.users, f"{scratch}/l", f"{scratch}/lq")
+    logins = ingest.ingest_logins(spark, t.path("fact_login"), t.users, f"{scratch}/l")
     assert logins.where(F.col("device") != F.lower(F.trim("device"))).count() == 0
-    assert logins.count() + spark.read.parquet(f"{scratch}/lq").count() == t.logins.select("id").distinct().count()
+    total = logins.count() + spark.read.parquet(f"{scratch}/l").where("outcome = 'quarantined'").count()
+    assert total == t.logins.select("id").distinct().count()
