@@ -6,12 +6,14 @@ scaling, weights); the model jobs fit on its training rows and score its test ro
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn as C
+from ledgerlens.session import checkpoint_root, scratch_path
 from ledgerlens.sources.tables import SourceTables
 
 AS_OF = "2026-07-01"
@@ -28,6 +30,16 @@ class ChurnData:
     split: DataFrame        # user_id, churned, is_test
     scaled: DataFrame       # user_id, churned, is_test, scaled
     weights: DataFrame      # training rows: user_id, churned, weight
+    cached: list[DataFrame]
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Cache ``df`` until the data is released."""
+        self.cached.append(df.persist())
+        return df
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
     def training(self, col: str) -> DataFrame:
         src = self.scaled if col == "scaled" else self.encoded
@@ -55,7 +67,18 @@ def prepare(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     with_split = encoded.join(split.select("user_id", "is_test"), "user_id")
     scaled = C.standardize(with_split, len(names)).persist()
     weights = C.balanced_weights(split.where(~F.col("is_test")))
-    return ChurnData(labelled, names, encoded, split, scaled, weights)
+    return ChurnData(labelled, names, encoded, split, scaled, weights, [labelled, encoded, split, scaled])
+
+
+def _run(spark: SparkSession, source_dir: str, job: Callable[[ChurnData], DataFrame]) -> DataFrame:
+    """The result of ``job`` over the prepared data, written to the shared checkpoint
+    folder, so that no cache outlives the run."""
+    checkpoint_root(spark)
+    data = prepare(spark, source_dir)
+    try:
+        return job(data).checkpoint()
+    finally:
+        data.release()
 
 
 def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,11 +103,11 @@ def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare(spark, source_dir).scaled
+    return _run(spark, source_dir, lambda d: d.scaled)
 
 
 def balanced_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare(spark, source_dir).weights
+    return _run(spark, source_dir, lambda d: d.weights)
 
 
 def _logistic(d: ChurnData) -> DataFrame:
@@ -97,48 +120,46 @@ def _forest(d: ChurnData):
 
 
 def churn_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _logistic(prepare(spark, source_dir))
+    return _run(spark, source_dir, _logistic)
 
 
 def churn_forest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _forest(prepare(spark, source_dir))[1]
+    return _run(spark, source_dir, lambda d: _forest(d)[1])
 
 
-def _scored(spark: SparkSession, source_dir: str):
-    d = prepare(spark, source_dir)
+def _scored(d: ChurnData):
     model, forest = _forest(d)
-    return d, model, {"logistic": _logistic(d).persist(), "forest": forest.persist()}
+    return model, {"logistic": d.keep(_logistic(d)), "forest": d.keep(forest)}
 
 
 def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, _, scored = _scored(spark, source_dir)
-    return C.roc_auc(spark, scored)
+    return _run(spark, source_dir, lambda d: C.roc_auc(spark, _scored(d)[1]))
 
 
 def classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, _, scored = _scored(spark, source_dir)
-    return C.classification_report(scored)
+    return _run(spark, source_dir, lambda d: C.classification_report(_scored(d)[1]))
 
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = prepare(spark, source_dir)
-    model = C.fit_forest(d.training("features"), "features")
-    return C.feature_importance(spark, model, d.names, 8)
+    return _run(spark, source_dir, lambda d: C.feature_importance(
+        spark, C.fit_forest(d.training("features"), "features"), d.names, 8))
 
 
 def run_churn_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Features, labels, split, both models and their hold-out AUC; writes the
     classification report and the forest's top features under ``output_dir``."""
-    d, model, scored = _scored(spark, source_dir)
-    auc = C.roc_auc(spark, scored)
-    tests = d.split.where(F.col("is_test")).agg(F.count(F.lit(1)).alias("test_rows"))
-    if output_dir:
-        C.classification_report(scored).write.mode("overwrite").parquet(f"{output_dir}/classification_report")
-        C.feature_importance(spark, model, d.names, 8).write.mode("overwrite").parquet(
-            f"{output_dir}/feature_importance")
-    return auc.crossJoin(tests).select("model", "test_rows", "auc")
+    def job(d: ChurnData) -> DataFrame:
+        model, scored = _scored(d)
+        auc = C.roc_auc(spark, scored)
+        tests = d.split.where(F.col("is_test")).agg(F.count(F.lit(1)).alias("test_rows"))
+        if output_dir:
+            C.classification_report(scored).write.mode("overwrite").parquet(f"{output_dir}/classification_report")
+            C.feature_importance(spark, model, d.names, 8).write.mode("overwrite").parquet(
+                f"{output_dir}/feature_importance")
+        return auc.crossJoin(tests).select("model", "test_rows", "auc")
+
+    return _run(spark, source_dir, job)
 
 
 def churn_model_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ledgerlens.session import scratch_path
     return run_churn_model(spark, source_dir, scratch_path(spark, "churn_model_run"))

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn
+from ledgerlens.plans import churn as jobs
 
 
 def brute_auc(scores):
@@ -80,3 +81,10 @@ def test_models_recover_planted_signal(spark):
     stats = scaled.where(~F.col("is_test")).select(F.col("scaled")[9].alias("x")).agg(
         F.avg("x"), F.stddev_pop("x")).first()
     assert abs(stats[0]) < 1e-9 and abs(stats[1] - 1) < 1e-9
+
+
+def test_model_jobs_leave_nothing_cached(spark, sf0001):
+    cache = spark._jsparkSession.sharedState().cacheManager()
+    before = cache.numCachedEntries()
+    assert jobs.balanced_weights(spark, sf0001).count() > 0
+    assert cache.numCachedEntries() == before
