@@ -1,9 +1,10 @@
-"""Cash side of the business: daily net cash flow with reversals kept apart, and
-how long accounts take from their first deposit to their first trade."""
+"""Cash side of the business: daily net cash flow with reversals kept apart, how long
+accounts take from their first deposit to their first trade, and money that only passes
+through."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,3 +82,39 @@ def deposit_to_first_trade(users: DataFrame, cash: DataFrame, trades: DataFrame,
         ratio_half_up("_days", "deposit_then_trade", 2).alias("avg_days_to_trade"),
         *names, "trade_before_deposit")
         .orderBy("cohort_month"))
+
+
+def pass_through_withdrawals(cash: DataFrame, trades: DataFrame) -> DataFrame:
+    """Withdrawals of accounts that have not traded since their last deposit, each with
+    that deposit.
+
+    ``cash`` holds clean movements, one per id. A trade at the very moment of the deposit
+    or the withdrawal counts as trading; trades without a positive amount do not.
+
+    The latest deposit and trade before each withdrawal are running maxima. They are taken
+    within each account's day and carried over from the days before, so an account with
+    very many trades is spread over its days.
+    """
+    deposit = F.when(F.col("direction") == "DEPOSIT", F.struct("ts", "id", "amount_usd"))
+    withdrawal = F.when(F.col("direction") == "WITHDRAW", F.struct("id", "amount_usd"))
+    moves = cash.select("user_id", "ts", deposit.alias("deposit"), withdrawal.alias("withdrawal"),
+                        F.lit(None).cast("timestamp_ntz").alias("traded"))
+    traded = trades.where("amount > 0 AND user_id IS NOT NULL").select(
+        "user_id", "ts", F.lit(None).cast(moves.schema["deposit"].dataType).alias("deposit"),
+        F.lit(None).cast(moves.schema["withdrawal"].dataType).alias("withdrawal"), F.col("ts").alias("traded"))
+    events = moves.union(traded).withColumn("day", F.to_date("ts"))
+
+    so_far = (Window.partitionBy("user_id", "day").orderBy("ts")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("user_id", "day").agg(F.max("deposit").alias("deposit"), F.max("traded").alias("traded"))
+    days = days.select("user_id", "day", F.max("deposit").over(earlier).alias("_deposit"),
+                       F.max("traded").over(earlier).alias("_traded"))
+    found = (events.withColumns({"deposit": F.max("deposit").over(so_far), "traded": F.max("traded").over(so_far)})
+             .where("withdrawal IS NOT NULL").join(days, ["user_id", "day"])
+             .withColumns({"deposit": F.coalesce("deposit", "_deposit"), "traded": F.coalesce("traded", "_traded")}))
+    idle = F.col("traded").isNull() | (F.col("traded") < F.col("deposit.ts"))
+    return found.where(F.col("deposit").isNotNull() & idle).select(
+        F.col("withdrawal.id").alias("withdrawal_id"), "user_id", F.col("withdrawal.amount_usd").alias("withdrawn_usd"),
+        F.col("ts").alias("withdrawn_ts"), F.col("deposit.id").alias("deposit_id"),
+        F.col("deposit.amount_usd").alias("deposited_usd"), F.col("deposit.ts").alias("deposited_ts"))

@@ -40,3 +40,22 @@ def order_status_mix(orders: DataFrame) -> DataFrame:
     return (with_total(counts, "cnt", "_total")
             .select("status", "cnt", ratio_half_up("cnt", "_total", 1, 100).alias("pct"))
             .orderBy(F.col("cnt").desc(), "status"))
+
+
+def order_fill_latency(orders: DataFrame) -> DataFrame:
+    """Per asset and day: orders filled that day, their mean seconds from creation to
+    fill, and how many were filled within a minute and within an hour.
+
+    An order counts once, at its earliest FILLED version, whatever versions follow.
+    """
+    first = F.col("update_ts")
+    fills = (orders.where(normalized("status") == "FILLED").groupBy("order_id")
+             .agg(F.min(first).alias("fill_ts"), F.min_by("create_ts", first).alias("create_ts"),
+                  F.min_by("base_asset_id", first).alias("base_asset_id")))
+    seconds = (F.col("fill_ts") - F.col("create_ts")).cast("interval second").cast("decimal(18,6)")
+    return (fills.select("base_asset_id", F.to_date("fill_ts").alias("fill_date"), seconds.alias("_s"))
+            .groupBy("base_asset_id", "fill_date")
+            .agg(F.count(F.lit(1)).alias("filled"),
+                 (F.sum("_s").cast("double") / F.count("_s")).alias("mean_seconds"),
+                 F.count_if(F.col("_s") <= 60).alias("within_minute"),
+                 F.count_if(F.col("_s") <= 3600).alias("within_hour")))

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import (approx, cash, experiment, funnel, kpis, market, orders, quality,
-                                  referral, retention, revenue, rfm, risk)
+from ledgerlens.operators import (approx, cash, experiment, funnel, kpis, levels, market, orders, quality,
+                                  referral, retention, revenue, rfm, risk, value)
+from ledgerlens.sources.ingest import classify_cash
 from ledgerlens.sources.tables import SourceTables
 
 AS_OF = "2026-07-01"
@@ -186,3 +187,33 @@ def withdrawal_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bar_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.bar_quality_audit(SourceTables(spark, source_dir).klines)
+
+
+def order_fill_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.order_fill_latency(SourceTables(spark, source_dir).orders)
+
+
+def fees_by_tier_in_force(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return levels.fees_by_tier_in_force(t.trades, t.users, t.user_history, market.fee_rate_table(spark))
+
+
+def vip_tier_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return levels.vip_tier_migration(t.user_history, t.users)
+
+
+def channel_cohort_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return value.channel_cohort_value(t.users, t.trades, AS_OF)
+
+
+def trader_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return value.trader_pnl(t.trades, t.klines)
+
+
+def pass_through_withdrawals(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    clean = classify_cash(t.cash, t.users).where("reason IS NULL")
+    return cash.pass_through_withdrawals(clean, t.trades)

@@ -43,3 +43,10 @@ def login_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def kline_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return ing.ingest_bars(spark, t.path("fact_kline"), job_path(spark, "kline_ingest", source_dir))
+
+
+def account_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return ing.load_user_history(spark, t.path("dim_user_history"), t.users,
+                                 job_path(spark, "account_history_entries", source_dir),
+                                 job_path(spark, "account_history_load", source_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import analytics as A
-from ledgerlens.session import scratch_path
+from ledgerlens.session import job_path, scratch_path
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -122,3 +122,27 @@ def spark_segment_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit("segment").alias("section"), F.col("segment").alias("label"),
         F.col("users").alias("count"), "fee")
     return assets.unionByName(segments)
+
+
+def chart_series(dau: DataFrame, assets: DataFrame, curve: DataFrame, ztest: DataFrame) -> dict[str, DataFrame]:
+    """The points ``chart, x, y`` of the report's charts: daily active traders, fees per
+    asset, the retention curve in percent, and both arms of the A/B test in percent."""
+    def points(chart: str, df: DataFrame, x: F.Column, y: F.Column) -> DataFrame:
+        return df.select(F.lit(chart).alias("chart"), x.cast("string").alias("x"), y.cast("double").alias("y"))
+
+    arms = ztest.select(F.inline(F.array(F.struct(F.lit("A").alias("arm"), F.col("p1").alias("p")),
+                                         F.struct(F.lit("B").alias("arm"), F.col("p2").alias("p")))))
+    return {"dau_trend": points("dau_trend", dau, F.col("d"), F.col("dau")),
+            "fee_by_asset": points("fee_by_asset", assets, F.col("symbol"), F.col("fee")),
+            "retention": points("retention", curve, F.col("day_n"), F.col("rate")),
+            "ab_test": points("ab_test", arms, F.col("arm"), F.col("p") * 100)}
+
+
+def analysis_chart_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write each chart's series as its own table, over that of the run before, and return
+    all points."""
+    series = chart_series(A.daily_active_users(spark, source_dir), A.revenue_by_asset(spark, source_dir),
+                          A.retention_curve(spark, source_dir), A.two_proportion_ztest(spark, source_dir))
+    path = job_path(spark, "analysis_chart_data", source_dir)
+    deliver(spark, series, path)
+    return reduce(DataFrame.unionByName, [spark.read.parquet(f"{path}/{chart}") for chart in series])

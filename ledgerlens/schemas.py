@@ -77,6 +77,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("close", MONEY),
         T.StructField("volume", QUANTITY),
     ]),
+    "dim_user_history": T.StructType([
+        T.StructField("change_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("vip_level", T.ByteType()),
+        T.StructField("kyc_level", T.ByteType()),
+        T.StructField("effective_ts", T.TimestampNTZType()),
+    ]),
     "dim_date": T.StructType([
         T.StructField("date_id", T.DateType()),
         T.StructField("year", T.ShortType()),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.common import distinct_rows
+from ledgerlens.operators.levels import level_periods
 from ledgerlens.operators.market import conform_bars
 from ledgerlens.schemas import ENUMS, normalized
 from ledgerlens.sources.lake import parquet_write
@@ -117,6 +118,24 @@ def ingest_cash(spark: SparkSession, raw_path: str, users: DataFrame, out_path:
                         CASH_COLUMNS, out_path)
 
 
+HISTORY_COLUMNS = ["change_id", "user_id", "vip_level", "kyc_level", "effective_ts"]
+
+
+def classify_history(history: DataFrame, users: DataFrame) -> DataFrame:
+    known = _known(distinct_rows(history, "change_id"), "user_id", users, "user_id", "_user_ok")
+    return known.withColumn("reason", F.when(~F.col("_user_ok"), "unknown_user"))
+
+
+def load_user_history(spark: SparkSession, raw_path: str, users: DataFrame, entries_path: str,
+                      out_path: str) -> DataFrame:
+    """Split the log of level changes into clean and quarantined entries, and publish the
+    periods that the clean ones make."""
+    entries = _split_write(classify_history(read_table(spark, raw_path, "dim_user_history"), users),
+                           HISTORY_COLUMNS, entries_path)
+    parquet_write(level_periods(entries), out_path)
+    return spark.read.parquet(out_path)
+
+
 LOGIN_COLUMNS = ["id", "user_id", "login_ts", "device"]
 
 

@@ -58,3 +58,7 @@ class SourceTables:
     @cached_property
     def klines(self) -> DataFrame:
         return self.read("fact_kline")
+
+    @cached_property
+    def user_history(self) -> DataFrame:
+        return self.read("dim_user_history")

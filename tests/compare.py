@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("dim_user", "dim_asset", "fact_trade", "fact_order", "fact_deposit_withdraw",
-          "fact_login", "fact_kline")
+          "fact_login", "fact_kline", "dim_user_history")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
