@@ -1,13 +1,15 @@
 """Main text of web pages by template deduction over the pages of a site.
 
 Each page is read as a sequence of tokens: its elements, told apart by their path, and its
-text blocks. Tokens that occur equally often on each page of a site share an occurrence
-vector and form an equivalence class. The class that occurs once on every page is the
-site's template; the other classes nest in the gaps between its elements. The template
-element that holds nearly all text is the one around the article, and what the template
-itself repeats there is no content. The remaining slots are the page's text.
-
-Sites with few pages use the template that all pages have in common.
+text blocks. Tokens that occur equally often on nearly all pages form an equivalence class.
+One class occurs on the pages of the whole site; the others nest in it and go with an
+element that only some pages have, or have several times: a text that fills each of them.
+The texts of these classes belong to the template, and what is left is content.
+
+The smallest element that holds all content of nearly every page is the one around the
+article. Nothing in it is removed for being repeated, and text that is no part of the
+template stays wherever it is. Sites with few distinct pages show no template; they give
+all text outside menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from html import unescape
+from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +27,14 @@ from xxhash import xxh3_64_intdigest
 
 from ledgerlens.llm.common import corpus_table, materialize
 
-#: Pages from which on a site has a template of its own, and from which on text that each
-#: page repeats belongs to it.
-SITE_PAGES = 5
-CONSTANT_PAGES = 20
-#: Share of the text that the element around the article holds at least.
-MAIN_SHARE = 0.9
+#: Distinct pages that a class of tokens needs, and the share of the pages in question on
+#: which its tokens must agree, so that error pages and the like don't break it.
+CLASS_PAGES = 5
+CLASS_SHARE = 0.8
+#: Elements that hold other blocks. Their paths number them among their siblings.
+WRAPPERS = frozenset("div section table tbody tr td ul ol dl center".split())
+#: Elements made for the article: what they hold is content, repeated or not.
+ARTICLE = re.compile("/(?:article|main)/")
 #: Elements without article text.
 SKIPPED = frozenset("nav header footer aside form script style noscript template iframe svg button select menu "
                     "dialog head title".split())
@@ -52,7 +57,8 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 def read_page(html: str | None) -> tuple[list[str], list[tuple[str, str]]]:
     """The paths of all elements, and the text blocks outside menus, adverts and the like,
     each with the path of the element it lies in."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    stack: list[tuple[str, str, bool]] = [("", "/", False)]
+    siblings: list[Counter] = [Counter()]
     paths, blocks, parts, at, where = [], [], [], 0, ""
     html = html or ""
 
@@ -82,7 +88,7 @@ def read_page(html: str | None) -> tuple[list[str], list[tuple[str, str]]]:
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth:
-                del stack[depth:]
+                del stack[depth:], siblings[depth:]
             continue
         if name in SIBLINGS:
             ended = SIBLINGS[name].split()
@@ -91,9 +97,10 @@ def read_page(html: str | None) -> tuple[list[str], list[tuple[str, str]]]:
             while depth and stack[depth][0] in INLINE:
                 depth -= 1
             if depth and stack[depth][0] in ended:
-                del stack[depth:]
+                del stack[depth:], siblings[depth:]
         names = " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(attributes))))
-        path = f"{stack[-1][1]}/{name}"
+        siblings[-1][name] += 1
+        path = f"{stack[-1][1]}{name}{siblings[-1][name] if name in WRAPPERS else ''}/"
         if name not in INLINE:
             paths.append(path)
         if name in VOID or attributes.endswith("/"):
@@ -103,6 +110,7 @@ def read_page(html: str | None) -> tuple[list[str], list[tuple[str, str]]]:
             end = re.compile(f"</{name}", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)
         stack.append((name, path if name not in INLINE else stack[-1][1], skipped))
+        siblings.append(Counter())
     end_block()
     return paths, blocks
 
@@ -113,58 +121,90 @@ def text_id(path: str, text: str) -> int:
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """The tokens of each ``(site, page, html)`` row with their number and text length:
-    elements by path, text blocks by ``text_id``, and one token ``/`` for the page."""
+    """The tokens of each distinct ``(site, page, html)`` row that has text: one token ``/``
+    for the page, its elements by path, and its text blocks by path and ``text_id``.
+    ``fills`` says that a text occurs as often as its element. Text made to be an article's
+    has no ``text_id``, and of its elements only the one around all of it is given."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for site, page, html in zip(batch["site"], batch["page"], batch["html"]):
                 paths, blocks = read_page(html)
-                elements, chars = Counter(paths), Counter()
-                for path, text in blocks:
-                    chars[path] += len(text)
-                rows.append((site, page, "/", 0, 1, 0))
-                rows += [(site, page, path, 0, elements[path], chars[path]) for path in elements.keys() | chars.keys()]
-                rows += [(site, page, None, t, n, 0) for t, n in Counter(text_id(*b) for b in blocks).items()]
-            yield pd.DataFrame(rows, columns=["site", "page", "path", "text_id", "n", "chars"])
+                if not blocks:
+                    continue
+                article = [path for path, _ in blocks if ARTICLE.search(path)]
+                other = Counter(b for b in blocks if not ARTICLE.search(b[0]))
+                elements = Counter(paths)
+                rows.append((site, page, "/", 0, True))
+                if article:
+                    rows.append((site, page, around(article), None, False))
+                rows += [(site, page, path, 0, True) for path in {path for path, _ in other} - {"/"}]
+                rows += [(site, page, path, text_id(path, text), path != "/" and n == elements[path])
+                         for (path, text), n in other.items()]
+            yield pd.DataFrame(rows, columns=["site", "page", "path", "text_id", "fills"]).astype({"text_id": "Int64"})
+
+    return pages.mapInPandas(read, "site string, page long, path string, text_id long, fills boolean").distinct()
+
 
-    return pages.mapInPandas(read, "site string, page long, path string, text_id long, n long, chars long")
+def around(paths: Sequence[str]) -> str:
+    """The path of the smallest element that holds all ``paths``."""
+    shared = commonprefix(paths)
+    return shared[:shared.rfind("/") + 1]
 
 
 def site_templates(tokens: DataFrame) -> DataFrame:
-    """Per site, ``main``, the path of the element around the article, and ``constants``,
-    the text blocks that every page repeats. The site ``*`` stands for all pages."""
-    elements = tokens.where("path IS NOT NULL")
-    classes = materialize(
-        tokens.union(elements.withColumn("site", F.lit("*"))).groupBy("site", "path", "text_id")
-        .agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.sum("chars").alias("chars"),
-             F.count(F.lit(1)).alias("pages")), "page_classes")
-    # What occurs once on every page has the occurrence vector of the page token.
-    whole = classes.where("path = '/'").select("site", "vector", F.col("pages").alias("site_pages")).where(
-        (F.col("site_pages") >= SITE_PAGES) | (F.col("site") == "*"))
-    template = classes.join(whole, ["site", "vector"]).where("path IS NULL OR path <> '/'")
+    """Per site with template text, ``constants``, the ids of those text blocks, and
+    ``main``, the path of the element around the article."""
+    classes = materialize(tokens.where("text_id IS NOT NULL").groupBy("site", "path", "text_id")
+                          .agg(F.count(F.lit(1)).alias("pages"), F.count_if("fills").alias("filled"))
+                          .where(F.col("pages") >= CLASS_PAGES), "page_classes")
+    sites = classes.where("path = '/' AND text_id = 0").select("site", F.col("pages").alias("site_pages"))
+    elements = classes.where("text_id = 0").select("site", "path", F.col("pages").alias("element_pages"))
+    constants = materialize(
+        classes.where("text_id <> 0").join(sites, "site").join(elements, ["site", "path"])
+        .where((F.col("pages") >= CLASS_SHARE * F.col("site_pages"))
+               | (F.col("filled") >= F.greatest(F.lit(CLASS_PAGES), CLASS_SHARE * F.col("element_pages"))))
+        .select("site", "path", "text_id"), "template_texts")
+
+    @F.pandas_udf("string")
+    def element_around(first: pd.Series, last: pd.Series) -> pd.Series:
+        return pd.Series([around(p) for p in zip(first, last)], dtype="object")
+
+    # All paths of a page share what the first and the last one in order share.
+    content = (tokens.where("text_id IS NULL OR text_id <> 0").join(constants.select("site").distinct(), "site", "left_semi")
+               .join(constants, ["site", "path", "text_id"], "left_anti")
+               .groupBy("site", "page").agg(F.min("path").alias("first"), F.max("path").alias("last"))
+               .groupBy("site", element_around("first", "last").alias("path")).agg(F.count(F.lit(1)).alias("n")))
     parts = F.split("path", "/")
-    inside = (classes.where("path <> '/'").select("site", "chars", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, F.lit(1), k), "/"))).alias("path"))
-        .groupBy("site", "path").agg(F.sum("chars").alias("inside")))
-    total = inside.where("path = ''").select("site", F.col("inside").alias("total"))
-    main = (template.where("path IS NOT NULL").select("site", "path").join(inside, ["site", "path"]).join(total, "site")
-            .where(F.col("inside") >= MAIN_SHARE * F.col("total")).groupBy("site")
+    holding = (content.select("site", "n", F.explode(F.transform(
+        F.sequence(F.lit(1), F.size(parts) - 1), lambda k: F.concat(F.array_join(F.slice(parts, F.lit(1), k), "/"), F.lit("/"))))
+        .alias("path")).groupBy("site", "path").agg(F.sum("n").alias("n")))
+    total = holding.where("path = '/'").select("site", F.col("n").alias("total"))
+    main = (holding.join(total, "site").where(F.col("n") >= CLASS_SHARE * F.col("total")).groupBy("site")
             .agg(F.max_by("path", F.struct(F.size(parts), "path")).alias("main")))
-    constants = (template.where((F.col("text_id") != 0) & (F.col("site_pages") >= CONSTANT_PAGES))
-                 .groupBy("site").agg(F.collect_list("text_id").alias("constants")))
-    return main.join(constants, "site", "left").select(
-        "site", "main", F.coalesce("constants", F.array().cast("array<long>")).alias("constants"))
+    return constants.groupBy("site").agg(F.collect_list("text_id").alias("constants")).join(main, "site", "left")
 
 
-def main_text(html: str | None, main: str | None, constants: Sequence[int] = ()) -> str:
-    """The text blocks of a page that lie in its main element and aren't repeated by the
-    template, one per line. A page without that element gives all its text outside menus,
-    adverts and the like."""
+def main_text(html: str | None, main: str | None = None, constants: Sequence[int] = ()) -> str:
+    """The text blocks of a page outside menus, adverts and the like, one per line, without
+    those that the template repeats outside the article.
+
+    Where the article has no element of its own below the body, the blocks directly in the
+    body are its own. A page whose text is repeated for the most part is a copy of others,
+    and all its text stays.
+    """
     _, blocks = read_page(html)
-    inside = [b for b in blocks if main and (b[0] == main or b[0].startswith(f"{main}/"))] or blocks
-    repeated = set(constants)
-    return "\n".join(text for path, text in inside if not repeated or text_id(path, text) not in repeated)
+    known = set(constants)
+    repeated = [bool(known) and text_id(*b) in known for b in blocks]
+    if 2 * sum(len(text) for (_, text), r in zip(blocks, repeated) if r) > sum(len(text) for _, text in blocks):
+        repeated = [False] * len(blocks)
+
+    def in_article(path: str) -> bool:
+        if main and main not in ("/", "/html/", "/body/", "/html/body/"):
+            return path.startswith(main)
+        return not any(part.rstrip("0123456789") in WRAPPERS for part in path.split("/"))
+
+    return "\n".join(text for (path, text), r in zip(blocks, repeated) if not r or in_article(path))
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", output: str = "text") -> DataFrame:
@@ -174,21 +214,17 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", output:
     Null and empty pages give an empty text; pages without a url count as one site.
     """
     site = F.lower(F.coalesce(F.regexp_extract(url, r"^\w+://([^/?#:]+)", 1), F.lit("")))
-    tokens = page_tokens(pages.select(site.alias("site"), F.xxhash64(url, html).alias("page"), F.col(html).alias("html")))
-    templates = materialize(site_templates(materialize(tokens, "page_tokens")), "site_templates")
-    common = templates.where("site = '*'").select("main").first()
-    common = common["main"] if common else None
-    # Sites that follow the common template need no entry.
-    own = templates.where("site <> '*'").where(~F.col("main").eqNullSafe(F.lit(common)) | (F.size("constants") > 0))
-    own = materialize(own.select(F.col("site").alias("_site"), F.col("main").alias("_main"),
-                                 F.col("constants").alias("_constants")), "own_templates")
+    tokens = page_tokens(pages.select(site.alias("site"), F.xxhash64(html).alias("page"), F.col(html).alias("html")))
+    templates = site_templates(materialize(tokens, "page_tokens"))
+    templates = materialize(templates.select(F.col("site").alias("_site"), F.col("main").alias("_main"),
+                                             F.col("constants").alias("_constants")), "site_templates")
 
     @F.pandas_udf("string")
     def extract(pages: pd.Series, main: pd.Series, constants: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, m or common, () if c is None else c)
-                          for h, m, c in zip(pages, main, constants)], dtype="object")
+        return pd.Series([main_text(h, m, () if c is None else c) for h, m, c in zip(pages, main, constants)],
+                         dtype="object")
 
-    return (pages.drop(output).withColumn("_site", site).join(own, "_site", "left")
+    return (pages.drop(output).withColumn("_site", site).join(templates, "_site", "left")
             .withColumn(output, extract(html, "_main", "_constants")).drop("_site", "_main", "_constants"))
 
 

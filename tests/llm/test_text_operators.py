@@ -144,6 +144,20 @@ def test_page_text_leaves_menus_and_repeated_notices(spark):
     assert got[3] == "Title 3\nFirst & bold3\nSecond part 3 with many more words"
 
 
+def page_texts(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_copied_pages_keep_their_article(spark, tag):
+    page = "<body><nav>Menu</nav><{1}><h1>Same title</h1><p>The same long article on each page</p></{1}><p>Visit {0}</p></body>"
+    rows = [(i, f"http://copies.example/?s={i}", page.format(i, tag)) for i in range(24)]
+    rows += [(100 + i, f"http://twice.example/{i // 2}", page.format(i // 2, tag)) for i in range(48)]
+    got = page_texts(spark, rows)
+    assert got == {i: f"Same title\nThe same long article on each page\nVisit {i if i < 100 else (i - 100) // 2}" for i, _, _ in rows}
+
+
 def test_license_notices_are_found_with_their_spans(spark):
     header = license_scan.TEMPLATES["Apache-2.0"][1]
     rows = [(1, "words before. Licensed under CC BY-NC 4.0. And after"), (2, header.replace("this file", "this one file")),
