@@ -158,6 +158,12 @@ def test_copied_pages_keep_their_article(spark, tag):
     assert got == {i: f"Same title\nThe same long article on each page\nVisit {i if i < 100 else (i - 100) // 2}" for i, _, _ in rows}
 
 
+def test_headline_outside_the_body_wrapper_stays(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Lead {0}</p><div>" + "<p>Part {0} of the long text</p>" * 9 + "</div></article></body>"
+    got = page_texts(spark, [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)])
+    assert all(text.startswith(f"Title {i}\nLead {i}\nPart {i}") and text.count("\n") == 10 for i, text in got.items())
+
+
 def test_license_notices_are_found_with_their_spans(spark):
     header = license_scan.TEMPLATES["Apache-2.0"][1]
     rows = [(1, "words before. Licensed under CC BY-NC 4.0. And after"), (2, header.replace("this file", "this one file")),
