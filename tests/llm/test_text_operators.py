@@ -164,6 +164,18 @@ def test_headline_outside_the_body_wrapper_stays(spark):
     assert all(text.startswith(f"Title {i}\nLead {i}\nPart {i}") and text.count("\n") == 10 for i, text in got.items())
 
 
+def test_unnamed_menus_leave_despite_odd_pages(spark):
+    page = ("<body><div><span>Home</span> <span>About us</span></div><div><h1>Title {0}</h1><h2>Summary</h2><p>Text {0} and many more words</p>"
+            "<p>More text {0} and many more words</p></div>{1}</body>")
+    notice = "<div><ul><li>Shop closed</li></ul></div>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, notice * (i % 3 == 0))) for i in range(30)]
+    rows += [(90, "http://a.example/90", ""), (91, "http://a.example/91", "<body><p>Not found</p></body>"),
+             (92, "http://a.example/92", "<body><article><p>One</p></article><article><p>Two</p></article></body>")]
+    got = page_texts(spark, rows)
+    assert [got.pop(i) for i in (90, 91, 92)] == ["", "Not found", "One\nTwo"]
+    assert got == {i: f"Title {i}\nSummary\nText {i} and many more words\nMore text {i} and many more words" for i in range(30)}
+
+
 def test_license_notices_are_found_with_their_spans(spark):
     header = license_scan.TEMPLATES["Apache-2.0"][1]
     rows = [(1, "words before. Licensed under CC BY-NC 4.0. And after"), (2, header.replace("this file", "this one file")),
