@@ -186,6 +186,19 @@ def test_license_notices_are_found_with_their_spans(spark):
     assert rows[0][1][first.start:first.end] == "Licensed under CC BY-NC 4.0" and first.coverage == 1
 
 
+def test_related_licenses_are_told_apart():
+    scanner = license_scan.Scanner(license_scan.TEMPLATES)
+    for name, notices in license_scan.TEMPLATES.items():
+        for notice in notices:
+            text = f"Some words before it. {notice} Zebras follow"
+            found = scanner.scan(text)
+            assert [h[0] for h in found] == [name] and found[0][1] == 1, (name, notice, found)
+            assert text[found[0][3]:found[0][4]] == notice.rstrip("./"), notice
+    assert scanner.scan("Licensed under CC BY-XX 4.0. Released under the Other License.") == []
+    for before in ("the", "software", "of the software", "license", "copyright holders", "in any way"):
+        assert [h[0] for h in scanner.scan(f"{before} all rights reserved {before}")] == ["Proprietary"]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.similar_documents(none).count() == 0
