@@ -43,6 +43,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def file_states(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Size and modification time (in ms) of the file ``path``, or of all files below it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    states = {}
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            states[status.getPath().toString()] = (status.getLen(), status.getModificationTime())
+    return states
+
+
 def create_layer(spark: SparkSession, layer: str, location: str) -> None:
     """A catalog namespace (database) for one warehouse layer, stored under ``location``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{location}'")

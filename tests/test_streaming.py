@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import kpis, orders, warehouse
+from ledgerlens.plans import streams
 from ledgerlens.sources.tables import SourceTables
 from ledgerlens.streaming import orders as so
 from ledgerlens.streaming import trades as st
@@ -142,3 +143,24 @@ def test_replayed_order_batch_leaves_the_table_unchanged(spark, odd_dir, odd_tab
     table.merge(spark.read.parquet(paths[1]), 1)
     table.merge(spark.read.parquet(paths[0]), 3)
     assert rows(table.read()) == want
+
+
+def test_replaced_table_file_is_read_again(spark, odd_dir, scratch):
+    for table, job in (("fact_trade", streams.stream_trade_dedup_sink), ("fact_order", streams.order_log_upsert)):
+        data = pq.read_table(os.path.join(odd_dir, f"{table}.parquet"))
+        for part in (data.slice(0, data.num_rows // 2), data, data):
+            pq.write_table(part, os.path.join(scratch, f"{table}.parquet"))
+            got = rows(job(spark, scratch).select(job_key := f"{table[5:]}_id"))
+            assert got == rows(spark.createDataFrame(part.select([job_key]).to_pandas()).distinct())
+
+
+def test_job_goes_on_in_its_folder_until_a_known_file_changes(spark, odd_dir, scratch):
+    folder = os.path.join(scratch, "fact_trade.parquet")
+    paths = land(odd_dir, "fact_trade", os.path.join(scratch, "all"), parts=3)
+    seen = []
+    for landed in (1, 2, 2, 3):
+        stage(paths, folder, landed)
+        seen.append(streams.job_folder(spark, "job", scratch, "fact_trade"))
+    assert len(set(seen)) == 1
+    os.utime(os.path.join(folder, "part-001.parquet"), (1, 1))
+    assert streams.job_folder(spark, "job", scratch, "fact_trade") not in seen
