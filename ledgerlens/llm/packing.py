@@ -54,20 +54,21 @@ def byte_bpe_encoder(definition: str) -> Callable[[str], bytes]:
     byte-level BPE tokenizer definition (the JSON of the tokenizers library).
 
     A space after a character that is no white space always starts a new word in this
-    family, so words between spaces are encoded once and looked up afterwards. Special
-    tokens written out in a text are ordinary text.
+    family, so words between spaces are encoded once and looked up afterwards. Added
+    tokens written out in a text get their own ids, and what is between them is encoded
+    by itself.
     """
     spec = json.loads(definition)
-    special = {t["content"] for t in spec["added_tokens"] if t["special"]}
+    added = {t["content"]: array("I", [t["id"]]).tobytes() for t in spec["added_tokens"]}
     byte_of = _byte_of_char()
     ranks = {bytes(byte_of[c] for c in token): i
-             for token, i in spec["model"]["vocab"].items() if token not in special}
+             for token, i in spec["model"]["vocab"].items() if token not in added}
     encode = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
                                special_tokens={}).encode_ordinary
     doubled = regex.compile(r"\s ")
     known: dict[str, bytes] = {}
 
-    def ids(text: str) -> bytes:
+    def plain_ids(text: str) -> bytes:
         if doubled.search(text):
             return array("I", encode(text)).tobytes()
         first, *words = text.split(" ")
@@ -80,6 +81,16 @@ def byte_bpe_encoder(definition: str) -> Callable[[str], bytes]:
                     found[i] = known[word] = array("I", encode(" " + word)).tobytes()
         return array("I", encode(first)).tobytes() + b"".join(found)
 
+    if not added:
+        return plain_ids
+    # Of added tokens that start at the same place, the longest counts.
+    split = regex.compile(f"({'|'.join(map(regex.escape, sorted(added, key=len, reverse=True)))})").split
+
+    def ids(text: str) -> bytes:
+        if not any(token in text for token in added):
+            return plain_ids(text)
+        return b"".join(added[part] if i % 2 else plain_ids(part) for i, part in enumerate(split(text)))
+
     return ids
 
 

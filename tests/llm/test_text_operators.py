@@ -19,7 +19,8 @@ from ledgerlens.llm.common import tokenizer_file
 
 WORDS = [f"w{i}" for i in range(400)]
 ODD = [(900, None), (901, ""), (902, "  \n\t "), (903, "one two"), (904, "ONE  two"), (905, "long " * 30_000),
-       (906, "日本語 😀 é"), (906, "日本語 😀 é"), (None, "no id at all here")]
+       (906, "日本語 😀 é"), (906, "日本語 😀 é"), (None, "no id at all here"),
+       (907, "a<|endoftext|>b  <|endoftext|> c d<|endoftext|><|endoftext|>")]
 
 
 def texts(n=60, seed=1):
