@@ -33,8 +33,8 @@ from ledgerlens.llm.common import corpus_table, tokenizer_file
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Chunks whose ids a Python worker keeps (the table is emptied when it is full), and
 #: characters of text whose words are merged together.
-KEPT_CHUNKS = 1_000_000
-SLICE_CHARS = 12_000_000
+KEPT_CHUNKS = 300_000
+SLICE_CHARS = 3_000_000
 _BREAK, _GONE = 1 << 30, (1 << 30) + 1
 
 
