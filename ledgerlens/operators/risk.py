@@ -1,8 +1,10 @@
-"""Abnormal-account detection."""
+"""Abnormal-account detection and the wash-trade screen."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import half_up_double, money
@@ -26,3 +28,39 @@ def gmv_outliers(trades: DataFrame, z: float = 3.0, limit: int = 50) -> DataFram
     return (zs.select("user_id", money("_gmv").alias("gmv"), "trades",
                       half_up_double("_z", 2).alias("z_score"))
             .orderBy(F.col("z_score").desc(), "user_id").limit(limit))
+
+
+def _second(ts: str) -> Column:
+    """Seconds since 1970 on the clock of a zoneless timestamp."""
+    return F.unix_date(F.to_date(ts)) * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def wash_trades(trades: DataFrame, trees: DataFrame, seconds: int = 60, percent: int = 1) -> DataFrame:
+    """Buys and sells of the same asset by accounts of one invitation tree, at most
+    ``seconds`` apart and with quantities that differ by at most ``percent`` of the larger.
+
+    Trades meet in cells of time and of the logarithm of the quantity. A cell is four times
+    as wide as the distance allowed; a buy lies in one cell, and a sell is also put into the
+    next one if a partner could lie there. A tree with many trades is thus spread over its
+    cells. ``trees`` is the result of ``referral_trees``.
+    """
+    side = F.upper(F.trim("side"))
+    clean = (trader_trades(trades.where((F.col("qty") > 0) & side.isin("BUY", "SELL")).withColumn("side", side),
+                           ["base_asset_id", "side", "qty", "ts"]).join(trees.select("user_id", "tree_id"), "user_id"))
+    size, reach = F.ln(F.col("qty").cast("double")), -math.log1p(-percent / 100) * 1.001
+
+    def cells(value: Column, distance: float) -> Column:
+        low, high = (F.floor((value + d) / (4 * distance)) for d in (-distance, distance))
+        return F.explode(F.sequence(low, high))
+
+    buys = clean.where("side = 'BUY'").select(
+        "tree_id", "base_asset_id", F.floor(_second("ts") / (4 * (seconds + 1))).alias("_when"),
+        F.floor(size / (4 * reach)).alias("_size"), F.col("trade_id").alias("buy_id"), F.col("user_id").alias("buyer_id"),
+        F.col("ts").alias("buy_ts"), F.col("qty").alias("buy_qty"))
+    sells = (clean.where("side = 'SELL'").withColumn("_when", cells(_second("ts"), seconds + 1)).withColumn("_size", cells(size, reach))
+             .select("tree_id", "base_asset_id", "_when", "_size", F.col("trade_id").alias("sell_id"),
+                     F.col("user_id").alias("seller_id"), F.col("ts").alias("sell_ts"), F.col("qty").alias("sell_qty")))
+    near = F.expr(f"buy_ts BETWEEN sell_ts - INTERVAL {seconds} SECONDS AND sell_ts + INTERVAL {seconds} SECONDS")
+    alike = F.abs(F.col("buy_qty") - F.col("sell_qty")) * 100 <= F.greatest("buy_qty", "sell_qty") * percent
+    return (buys.join(sells, ["tree_id", "base_asset_id", "_when", "_size"]).where(near & alike)
+            .select("buy_id", "sell_id", "buyer_id", "seller_id", "base_asset_id", "buy_ts", "sell_ts", "buy_qty", "sell_qty"))

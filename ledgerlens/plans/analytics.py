@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import (approx, cash, experiment, funnel, kpis, levels, market, orders, quality,
-                                  referral, retention, revenue, rfm, risk, value)
+                                  realised, referral, retention, revenue, rfm, risk, value)
 from ledgerlens.sources.ingest import classify_cash
 from ledgerlens.sources.tables import SourceTables
 
@@ -217,3 +217,17 @@ def pass_through_withdrawals(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     clean = classify_cash(t.cash, t.users).where("reason IS NULL")
     return cash.pass_through_withdrawals(clean, t.trades)
+
+
+def referral_network_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return referral.referral_network_value(t.users, t.trades)
+
+
+def realised_profit_per_sell(spark: SparkSession, source_dir: str) -> DataFrame:
+    return realised.realised_profit_per_sell(SourceTables(spark, source_dir).trades)
+
+
+def wash_trades(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return risk.wash_trades(t.trades, referral.referral_trees(t.users))

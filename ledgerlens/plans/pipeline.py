@@ -18,7 +18,7 @@ from ledgerlens.operators import quality
 from ledgerlens.operators import warehouse as wh
 from ledgerlens.plans import churn as C
 from ledgerlens.plans import reports as R
-from ledgerlens.session import scratch_path
+from ledgerlens.session import job_path
 from ledgerlens.sources.lake import create_layer, materialize_layer, parquet_write, publish_view
 from ledgerlens.sources.tables import SourceTables
 
@@ -56,7 +56,7 @@ def build_warehouse(spark: SparkSession, t: SourceTables, warehouse_dir: str, as
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_warehouse(spark, SourceTables(spark, source_dir), scratch_path(spark, "warehouse"))
+    return build_warehouse(spark, SourceTables(spark, source_dir), job_path(spark, "warehouse", source_dir))
 
 
 def warehouse_quality(spark: SparkSession) -> DataFrame:
@@ -93,4 +93,4 @@ def refresh(spark: SparkSession, source_dir: str, work_dir: str, as_of: str = AS
 
 
 def daily_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh(spark, source_dir, scratch_path(spark, "daily_refresh"))
+    return refresh(spark, source_dir, job_path(spark, "daily_refresh", source_dir))

@@ -28,8 +28,9 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
 
 
 def _known(df: DataFrame, key: str, ids: DataFrame, id_col: str, flag: str) -> DataFrame:
-    """Left-join a boolean ``flag``: whether ``key`` names a row of ``ids``."""
-    known = ids.select(F.col(id_col).alias(key)).distinct().withColumn(flag, F.lit(True))
+    """Left-join a boolean ``flag``: whether ``key`` names a row of ``ids``, whose ids are
+    unique. Neither side is grouped, so that adaptive execution can split a heavy key."""
+    known = ids.select(F.col(id_col).alias(key)).withColumn(flag, F.lit(True))
     return df.join(known, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.session import scratch_path
+
 
 def parquet_write(df: DataFrame, path: str, partition_by: Sequence[str] | str | None = None,
                   mode: str = "overwrite") -> str:
@@ -21,6 +23,17 @@ def parquet_write(df: DataFrame, path: str, partition_by: Sequence[str] | str |
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the session's shared storage and read it back.
+
+    Loops that join their own result again start each round from such a table: the plan
+    stays short, size estimates come from files and not from products of earlier estimates,
+    and adaptive execution can split a heavy key.
+    """
+    path = parquet_write(df, scratch_path(df.sparkSession, name), mode="error")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | str) -> str:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)

@@ -19,6 +19,20 @@ def test_build_is_repeatable(spark, sf0001, scratch):
                                               "ads_revenue_daily", "ads_user_rfm"}
 
 
+def test_jobs_keep_one_copy_of_each_table(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(pipeline.R, "run_python_analysis", lambda session, source, out: session.range(1))
+    monkeypatch.setattr(pipeline.C, "run_churn_model", lambda session, source, out: session.range(1))
+    for job in (pipeline.warehouse_build, pipeline.daily_warehouse_refresh):
+        homes = []
+        for _ in range(2):
+            counts = {r.name: r.row_count for r in job(spark, sf0001).collect()}
+            homes.append({name: spark.table(f"{name[:3]}.{name}").inputFiles()[0].rsplit("/", 1)[0]
+                          for name in counts if name != "ods_trade"})
+            for name, home in homes[-1].items():
+                assert spark.read.parquet(home).count() == counts[name]
+        assert homes[0] == homes[1]
+
+
 def test_refresh_stops_on_failed_assertion(spark, sf0001, scratch, monkeypatch):
     def failing(session):
         return session.createDataFrame([("dwd_trade_detail", "amount", "range", 1, False)],
