@@ -1,12 +1,14 @@
-"""A/B testing: reproducible arm assignment and the pooled two-proportion z-test."""
+"""A/B testing: reproducible arm assignment, the pooled two-proportion z-test and a
+comparison of fees that is adjusted for earlier activity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import half_up_double
 from ledgerlens.functions.stats import normal_two_sided_p
+from ledgerlens.operators.common import trader_trades
 
 
 def assign_variant(users: DataFrame, salt: str = "ab7:", arms: int = 2) -> DataFrame:
@@ -47,3 +49,38 @@ def two_proportion_ztest(df: DataFrame, group: str = "arm", outcome: str = "d7",
         half_up_double("_z", 2).alias("z"),
         half_up_double("_p", 4).alias("p_value"),
         (half_up_double("_p", 4) < alpha).alias("significant"))
+
+
+def adjusted_ab_test(users: DataFrame, trades: DataFrame, start: str, days: int = 30, salt: str = "ab7:") -> DataFrame:
+    """Fees per account in the ``days`` from ``start`` on, compared between the two arms:
+    plainly, and adjusted for what each account paid in the ``days`` before.
+
+    Part of the difference between accounts was there before the test and can't come from
+    it. It is taken out with one slope for both arms, so the effect stays and the interval
+    narrows. All statistics come from one pass of means, variances and covariances.
+    """
+    begin, day = F.lit(start).cast("date"), F.to_date("ts")
+    ahead = F.date_diff(day, begin)
+    fees = (trader_trades(trades.where((ahead >= -days) & (ahead < days)), ["fee", "ts"]).groupBy("user_id")
+            .agg(F.sum(F.when(ahead >= 0, F.col("fee"))).alias("y"), F.sum(F.when(ahead < 0, F.col("fee"))).alias("x")))
+    tested = assign_variant(users.where(F.col("reg_time") < begin.cast("timestamp_ntz")), salt, 2)
+    rows = tested.join(fees, "user_id", "left").select(
+        "arm", *(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in "xy"))
+
+    def of(arm: int, c: str) -> Column:
+        return F.when(F.col("arm") == arm, F.col(c))
+
+    s = rows.agg(
+        F.coalesce(F.covar_pop("x", "y") / F.when(F.var_pop("x") > 0, F.var_pop("x")), F.lit(0.0)).alias("theta"),
+        *(f.alias(f"{name}{arm + 1}") for arm in (0, 1) for name, f in (
+            ("n", F.count(of(arm, "x"))), ("x", F.avg(of(arm, "x"))), ("y", F.avg(of(arm, "y"))),
+            ("xx", F.var_samp(of(arm, "x"))), ("yy", F.var_samp(of(arm, "y"))),
+            ("xy", F.covar_samp(of(arm, "x"), of(arm, "y"))))))
+    s = s.withColumn("m", F.explode(F.array(F.struct(F.lit("plain").alias("method"), F.lit(0.0).alias("t")),
+                                            F.struct(F.lit("adjusted").alias("method"), F.col("theta").alias("t")))))
+    t = F.col("m.t")
+    lift = F.col("y2") - F.col("y1") - t * (F.col("x2") - F.col("x1"))
+    spread = [(F.col(f"yy{i}") - 2 * t * F.col(f"xy{i}") + t * t * F.col(f"xx{i}")) / F.col(f"n{i}") for i in (1, 2)]
+    error = F.when((F.col("n1") > 1) & (F.col("n2") > 1), F.sqrt(F.greatest(spread[0] + spread[1], F.lit(0.0))))
+    return s.select("m.method", "n1", "n2", lift.alias("lift"), error.alias("std_error"),
+                    (lift - 1.96 * error).alias("ci_low"), (lift + 1.96 * error).alias("ci_high"))

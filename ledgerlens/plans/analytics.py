@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import (approx, cash, experiment, funnel, kpis, levels, market, orders, quality,
-                                  realised, referral, retention, revenue, rfm, risk, value)
+from ledgerlens.operators import (approx, cash, experiment, funnel, kpis, levels, lifetime, market, orders, quality,
+                                  realised, referral, retention, revenue, rfm, risk, sessions, value)
+from ledgerlens.session import job_path
 from ledgerlens.sources.ingest import classify_cash
+from ledgerlens.sources.lake import parquet_write
 from ledgerlens.sources.tables import SourceTables
 
 AS_OF = "2026-07-01"
@@ -231,3 +233,22 @@ def realised_profit_per_sell(spark: SparkSession, source_dir: str) -> DataFrame:
 def wash_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return risk.wash_trades(t.trades, referral.referral_trees(t.users))
+
+
+def trading_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Survival per channel; the log-rank test between channels is written beside it, as table
+    ``log_rank`` of the job's folder."""
+    t = SourceTables(spark, source_dir)
+    parquet_write(lifetime.log_rank_test(t.trades, t.users, AS_OF), f"{job_path(spark, 'trading_lifetime', source_dir)}/log_rank")
+    return lifetime.trading_lifetime(t.trades, t.users, AS_OF)
+
+
+def activity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return sessions.activity_sessions(t.logins, t.trades)
+
+
+def adjusted_ab_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Effect of the hash-assigned arm on fees in the 30 days from 2026-06-01 on."""
+    t = SourceTables(spark, source_dir)
+    return experiment.adjusted_ab_test(t.users, t.trades, "2026-06-01")
