@@ -17,7 +17,7 @@ from ledgerlens.operators.common import trader_trades
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.lake import stored
 
-_FEE = "decimal(38,8)"
+_FEE = "decimal(34,8)"  # leaves digits for adding sums without losing decimals
 
 
 def referral_links(users: DataFrame) -> DataFrame:

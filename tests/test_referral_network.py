@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from ledgerlens.operators.referral import referral_network_value, referral_trees
 
@@ -37,15 +37,14 @@ def test_trees_cycles_and_odd_links(spark):
     # link, an unknown inviter and an account without anyone.
     users = [(1, None), (2, 1), (3, 1), (4, 2), (5, 4), (6, 4), (100, 102), (101, 100), (102, 101), (103, 101), (104, 103),
              (105, 103), (110, 111), (111, 110), (200, 200), (201, 200), (300, 999), (400, None)]
-    trades = [(i, u, Decimal(i) / 4) for i, u in enumerate([1, 2, 4, 4, 5, 6, 100, 101, 102, 104, 105, 110, 201, 300, 999, None], 1)]
+    trades = [(i, u, Decimal(12_499_999 * i) / 10**8) for i, u in enumerate([1, 2, 4, 4, 5, 6, 100, 101, 102, 104, 105, 110, 201, 300, 999, None], 1)]
     trades += trades[:6]  # repeated rows count once
     fees = defaultdict(Decimal)
     for _, u, f in set(trades):
         fees[u] += f
     want = brute(users, fees)
     got = result(spark, users, trades)
-    assert {u: v[:2] for u, v in got.items()} == {u: v[:2] for u, v in want.items()}
-    assert all(abs(got[u][2] - want[u][2]) <= Decimal("0.005") for u in want)
+    assert got == {u: (*v[:2], v[2].quantize(Decimal("0.01"), ROUND_HALF_UP)) for u, v in want.items()}
     assert got[1][:2] == (2, 5) and got[101][:2] == (2, 5) and got[110][:2] == (1, 1) and got[200][:2] == (1, 1)
     trees = {r.user_id: (r.tree_id, r.on_cycle) for r in referral_trees(
         spark.createDataFrame(users, "user_id long, referrer_id long")).collect()}

@@ -24,9 +24,9 @@ def made_up_trades(n=900, seed=2):
     rows = []
     for i in range(n):
         user = [7, 7, 7, 7, 8, 9, None][rng.integers(7)]
-        qty = Decimal(int(rng.integers(0, 400))) / 8
+        qty = Decimal(int(rng.integers(0, 30)) * int(rng.integers(1, 10**8))) / 10**8
         rows.append((i, user, int(rng.integers(1, 3)), ["BUY", "SELL", "buy", " Sell "][rng.integers(4)], qty,
-                     qty * 3, qty / 100, START + dt.timedelta(seconds=int(rng.integers(0, 40_000)) // 20 * 20)))
+                     qty * 3, round(qty / 100, 8), START + dt.timedelta(seconds=int(rng.integers(0, 40_000)) // 20 * 20)))
     return rows + rows[:30]
 
 
