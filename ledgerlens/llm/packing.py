@@ -28,6 +28,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerlens.llm.common import corpus_table, materialize, tokenizer_file
 
@@ -35,6 +36,9 @@ SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 #: Words whose ids a Python worker keeps; the table is emptied when it is full.
 CACHED_WORDS = 400_000
+#: The tokenizers library splits texts with more white space in a row than this: tiktoken's
+#: regular expressions give up on a million.
+LONGEST_SPACE = 10_000
 #: How byte-level BPE vocabularies of this family split a text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECE_SCHEMA = "{key} {key_type}, piece int, start long, length long, ids_crc32 long"
@@ -66,10 +70,14 @@ def byte_bpe_encoder(definition: str) -> Callable[[str], bytes]:
     encode = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
                                special_tokens={}).encode_ordinary
     doubled = regex.compile(r"\s ")
+    much_space = regex.compile(rf"\s{{{LONGEST_SPACE}}}")
+    whole = lru_cache(maxsize=1)(lambda: Tokenizer.from_str(definition))
     known: dict[str, bytes] = {}
 
     def plain_ids(text: str) -> bytes:
         if doubled.search(text):
+            if much_space.search(text):
+                return array("I", whole().encode(text, add_special_tokens=False).ids).tobytes()
             return array("I", encode(text)).tobytes()
         first, *words = text.split(" ")
         found = [known.get(w) for w in words]

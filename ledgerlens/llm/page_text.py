@@ -50,18 +50,54 @@ BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|modal|nav\w*|"
     r"newsletter|notice|pager|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+#: Class names that say how a page is laid out, such as "has-sidebar" or "comments-open".
+LAYOUT = re.compile(r"^(?:has|no|with|without|is|hide|show)[_-]|[_-](?:open|opened|closed|enabled|disabled|on|off|yes|no)$", re.IGNORECASE)
+#: Names that mark an element even where other names only describe the layout.
+COMMENTS = re.compile(r"^(?:comments?|replies|disqus)", re.IGNORECASE)
+#: Elements that a menu doesn't hold, and how much more text has to show when they end one.
+TEXT_START = frozenset("article main h1 h2 p".split())
+HIDDEN_SHARE = 10
+#: Elements below this depth share the path of the one they lie in.
+DEEPEST_PATH = 100
+# A quote only counts as one after an equals sign, and a tag ends at the next "<" at the latest.
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][\w:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>", re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
+def is_boilerplate(names: list[str], loose: bool) -> bool:
+    """Whether the classes, id or role of an element mark a menu, an advert or the like.
+    ``loose`` leaves out names that only contain such a word."""
+    return any(found.end() - found.start() >= len(name) or not loose or COMMENTS.match(name)
+               for name in names if not LAYOUT.search(name) and (found := BOILERPLATE.search(name)))
+
+
 def read_page(html: str | None) -> tuple[list[str], list[tuple[str, str]]]:
     """The paths of all elements, and the text blocks outside menus, adverts and the like,
-    each with the path of the element it lies in."""
+    each with the path of the element it lies in.
+
+    Some pages lie in one form, in an element named after its sidebar, or in a menu that was
+    never closed. If reading on through these shows far more text, that is the page's text.
+    """
+    strict, loose = parse_page(html, False), None
+    if sum(len(text) for _, text in strict[1]) * HIDDEN_SHARE < len(html or ""):
+        loose = parse_page(html, True)
+    sizes = [sum(len(text) for _, text in page[1]) if page else 0 for page in (strict, loose)]
+    return loose if sizes[0] * HIDDEN_SHARE < sizes[1] else strict
+
+
+def parse_page(html: str | None, loose: bool) -> tuple[list[str], list[tuple[str, str]]]:
+    """:func:`read_page` in one pass. If ``loose``, forms count as text, names have to match
+    in full, and a menu ends where an article, headline or paragraph starts in it."""
+    opened: Counter = Counter()
     stack: list[tuple[str, str, bool]] = [("", "/", False)]
     siblings: list[Counter] = [Counter()]
     paths, blocks, parts, at, where = [], [], [], 0, ""
     html = html or ""
 
+    def close(depth: int) -> None:
+        opened.subtract(name for name, _, _ in stack[depth:])
+        del stack[depth:], siblings[depth:]
+
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
@@ -73,7 +109,7 @@ def read_page(html: str | None) -> tuple[list[str], list[tuple[str, str]]]:
         text = html[at:token.start() if token else len(html)]
         if text and not stack[-1][2]:
             if not parts:
-                where = next(path for name, path, _ in reversed(stack) if name not in INLINE)
+                where = stack[-1][1]
             parts.append(text)
         if not token:
             break
@@ -86,9 +122,8 @@ def read_page(html: str | None) -> tuple[list[str], list[tuple[str, str]]]:
         elif name == "br":
             parts.append(" ")
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if depth:
-                del stack[depth:], siblings[depth:]
+            if opened[name] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
             continue
         if name in SIBLINGS:
             ended = SIBLINGS[name].split()
@@ -97,20 +132,28 @@ def read_page(html: str | None) -> tuple[list[str], list[tuple[str, str]]]:
             while depth and stack[depth][0] in INLINE:
                 depth -= 1
             if depth and stack[depth][0] in ended:
-                del stack[depth:], siblings[depth:]
-        names = " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(attributes))))
+                close(depth)
+        names = " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(attributes)))).split()
+        if loose and name in TEXT_START and stack[-1][2] and not is_boilerplate(names, loose):
+            menu = next(i for i, entry in enumerate(stack) if entry[2])
+            if stack[menu][0] == "nav":
+                close(menu)
         siblings[-1][name] += 1
-        path = f"{stack[-1][1]}{name}{siblings[-1][name] if name in WRAPPERS else ''}/"
+        path = stack[-1][1]
+        if len(stack) <= DEEPEST_PATH:
+            path += f"{name}{siblings[-1][name] if name in WRAPPERS else ''}/"
         if name not in INLINE:
             paths.append(path)
         if name in VOID or attributes.endswith("/"):
             continue
-        skipped = stack[-1][2] or name in SKIPPED or bool(names and name not in ("html", "body") and BOILERPLATE.search(names))
+        skipped = (stack[-1][2] or (name in SKIPPED and not (loose and name == "form"))
+                   or (name not in ("html", "body") and is_boilerplate(names, loose)))
         if name in RAW:
             end = re.compile(f"</{name}", re.IGNORECASE).search(html, at)
             at = end.start() if end else len(html)
         stack.append((name, path if name not in INLINE else stack[-1][1], skipped))
         siblings.append(Counter())
+        opened[name] += 1
     end_block()
     return paths, blocks
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 from zlib import crc32
 
@@ -20,7 +21,7 @@ from ledgerlens.llm.common import tokenizer_file
 WORDS = [f"w{i}" for i in range(400)]
 ODD = [(900, None), (901, ""), (902, "  \n\t "), (903, "one two"), (904, "ONE  two"), (905, "long " * 30_000),
        (906, "日本語 😀 é"), (906, "日本語 😀 é"), (None, "no id at all here"),
-       (907, "a<|endoftext|>b  <|endoftext|> c d<|endoftext|><|endoftext|>")]
+       (908, "x" + " " * 2_000_000 + "y \n" + "\n" * 20_000), (907, "a<|endoftext|>b  <|endoftext|> c d<|endoftext|><|endoftext|>")]
 
 
 def texts(n=60, seed=1):
@@ -145,6 +146,33 @@ def test_page_text_leaves_menus_and_repeated_notices(spark):
     assert got[3] == "Title 3\nFirst & bold3\nSecond part 3 with many more words"
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<div class='page has-sidebar'>", "</div>"), ("<article class='post comments-open'>", "</article>"), ("<div class='no-banner'>", "</div>"),
+    ("<div class='layout-sidebar wide'>", "</div>"), ("<form id=all><a href=#>Skip</a>", "</form>"), ("<nav><ul><li>Home</li></ul>", ""),
+    ("<a href=it's></a>", "")])
+def test_wrappers_named_like_menus_keep_their_article(before, after):
+    page = (f"<html><body>{before}<nav>Menu</nav><h1>Title</h1>" + "<p>A paragraph of the article.</p>" * 9
+            + f"<div class='comments'><p>me too</p></div>{after}<footer>End</footer></body></html>")
+    assert page_text.main_text(page).removeprefix("Skip\n").split("\n") == ["Title"] + ["A paragraph of the article."] * 9
+
+
+def test_long_comments_and_menus_do_not_pass_for_the_article():
+    comments = "<div class='comment-list'>" + "<p>A reader's opinion</p>" * 500 + "</div>"
+    assert page_text.main_text(f"<body><p>Short news.</p>{comments}</body>") == "Short news."
+    assert page_text.main_text("<body><nav>" + "<li>Entry</li>" * 50 + "</nav></body>") == ""
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<b>", "<div></p>", "<p class='", "<a =\""])
+def test_broken_pages_take_time_in_proportion(part):
+    """Ten times the page may take twenty times as long, not a hundred times."""
+    def seconds(n):
+        start = time.process_time()
+        page_text.main_text(part * n + "end")
+        return time.process_time() - start
+
+    assert seconds(200_000) < 20 * max(seconds(20_000), 0.05)
+
+
 def page_texts(spark, rows):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     return {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
