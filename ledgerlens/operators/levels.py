@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.rounding import money, ratio_half_up
 from ledgerlens.operators.common import trader_trades
+from ledgerlens.sources.lake import stored
 
 
 def level_entries(history: DataFrame) -> DataFrame:
@@ -47,6 +48,7 @@ def fees_by_tier_in_force(trades: DataFrame, users: DataFrame, history: DataFram
              .withColumn("_until", F.lead("effective_ts").over(by_time))
              .join(F.broadcast(rates), "vip_level", "left")
              .select(F.col("user_id").alias("_user"), "vip_level", "rate", F.col("effective_ts").alias("_from"), "_until"))
+    tiers = stored(tiers, "tier_periods")  # a side that was windowed by account can't be split
     ts = F.col("ts")
     held = ((F.col("user_id") == F.col("_user")) & (F.col("_from").isNull() | (F.col("_from") <= ts))
             & (F.col("_until").isNull() | (ts < F.col("_until"))))

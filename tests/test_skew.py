@@ -6,7 +6,11 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from ledgerlens.operators.levels import fees_by_tier_in_force
+from ledgerlens.operators.market import fee_rate_table
 from ledgerlens.plans import warehouse as W
+from ledgerlens.sources.ingest import classify_trades
+from ledgerlens.sources.tables import SourceTables
 
 NO_BROADCAST_SMALL_SPLITS = {
     "spark.sql.shuffle.partitions": "64",
@@ -45,3 +49,17 @@ def test_detail_joins_split_skewed_partitions(spark, sf001):
     joins = [line for line in plan.splitlines() if "SortMergeJoin" in line and "*(" in line]
     assert len(joins) == 2 and all("skew=true" in line for line in joins), joins
     assert got == want
+
+
+def test_account_joins_of_ingest_and_tiers_split_the_heavy_account(spark, sf001):
+    t = SourceTables(spark, sf001)
+    jobs = [lambda: classify_trades(t.trades, t.users, t.assets),
+            lambda: fees_by_tier_in_force(t.trades, t.users, t.user_history, fee_rate_table(spark))]
+    for job in jobs:
+        want = sorted(map(str, job().collect()))
+        with settings(spark, NO_BROADCAST_SMALL_SPLITS):
+            df = job()
+            got = sorted(map(str, df.collect()))
+            plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan, plan[:3000]
+        assert got == want
