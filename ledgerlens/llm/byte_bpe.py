@@ -31,9 +31,10 @@ from ledgerlens.llm.common import corpus_table, tokenizer_file
 
 #: How vocabularies of this family split a text into words before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Chunks whose ids a Python worker keeps (the table is emptied when it is full), and
-#: characters of text whose words are merged together.
-KEPT_CHUNKS = 300_000
+#: Chunks whose ids a Python worker keeps (the table is emptied when it is full), rows that it
+#: holds as Python objects, and characters of text whose words are merged together.
+KEPT_CHUNKS = 200_000
+SLICE_ROWS = 1_000
 SLICE_CHARS = 3_000_000
 _BREAK, _GONE = 1 << 30, (1 << 30) + 1
 
@@ -202,7 +203,8 @@ def _mapped(rows: DataFrame, key: str, column: str, out: str, rank_file: str, de
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay = replay_of(*shared.value)
-        for batch in batches:
+        parts = (batch.slice(at, SLICE_ROWS) for batch in batches for at in range(0, batch.num_rows, SLICE_ROWS))
+        for batch in parts:
             values = batch.column(1).to_pylist()
             if decode:
                 result = [replay.decode(ids or b"") for ids in values]
