@@ -81,6 +81,24 @@ def churn_label(features: DataFrame, inactive_days: int = 30) -> DataFrame:
     return features.select(*cols, churned)
 
 
+def active_accounts(users: DataFrame, trades: DataFrame, logins: DataFrame, cash: DataFrame, day: dt.date,
+                    active_days: int = 30) -> DataFrame:
+    """The features of :func:`churn_features` as they stood at the start of ``day``, for the
+    accounts that traded in the ``active_days`` days before it."""
+    start = F.lit(day).cast("timestamp_ntz")
+    features = churn_features(users, trades.where(F.col("ts") < start), logins.where(F.col("login_ts") < start),
+                              cash.where(F.col("ts") < start), day)
+    return features.where(F.col("days_since_last_trade") <= active_days)
+
+
+def stopped_trading(accounts: DataFrame, trades: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Add ``churned``: 1 for the accounts without a trade from ``start`` until ``end``."""
+    low, high = (F.lit(d).cast("timestamp_ntz") for d in (start, end))
+    later = (trades.where((F.col("ts") >= low) & (F.col("ts") < high) & F.col("user_id").isNotNull())
+             .select("user_id").distinct().withColumn("_traded", F.lit(True)))
+    return accounts.join(later, "user_id", "left").withColumn("churned", F.col("_traded").isNull().cast("int")).drop("_traded")
+
+
 def churn_rate(labelled: DataFrame) -> DataFrame:
     """Sample size and churn percentage (1dp)."""
     return labelled.agg(F.count(F.lit(1)).alias("n"), F.sum("churned").alias("_c")).select(
@@ -97,11 +115,11 @@ def feature_names(channels: Sequence[str]) -> list[str]:
 
 
 def one_hot_features(labelled: DataFrame, channels: Sequence[str] | None = None,
-                     col: str = "reg_channel") -> DataFrame:
-    """``user_id, churned, features``: ten numeric features then one indicator per
+                     col: str = "reg_channel", numeric_features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """``user_id, churned, features``: the numeric features then one indicator per
     channel in ascending order, none dropped, as ``array<double>``."""
     chans = list(channels) if channels is not None else channel_values(labelled, col)
-    numeric = [F.col(c).cast("double") for c in NUMERIC_FEATURES]
+    numeric = [F.col(c).cast("double") for c in numeric_features]
     flags = [F.when(F.col(col) == c, 1.0).otherwise(0.0) for c in chans]
     return labelled.select("user_id", "churned", F.array(*numeric, *flags).alias("features"))
 

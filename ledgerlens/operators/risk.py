@@ -11,25 +11,47 @@ from ledgerlens.functions.rounding import half_up_double, money
 from ledgerlens.operators.common import trader_trades
 
 
-def gmv_outliers(trades: DataFrame, z: float = 3.0, limit: int = 50) -> DataFrame:
-    """Traders whose volume is more than ``z`` population standard deviations above
-    the mean of all traders; the ``limit`` highest z-scores, ties by user_id.
+def volume_scores(trades: DataFrame, z: float = 3.0) -> DataFrame:
+    """``(user_id, gmv, trades, volume_z)`` of all traders whose volume is more than ``z``
+    population standard deviations above the mean of all traders.
 
     The statistics are a one-row aggregate, broadcast to the per-trader rows.
     """
     per_user = (trader_trades(trades, ["amount"]).groupBy("user_id")
-                .agg(F.sum("amount").alias("_gmv"), F.count(F.lit(1)).alias("trades")))
-    stats = per_user.agg(F.avg("_gmv").cast("double").alias("_mean"),
-                         F.stddev_pop(F.col("_gmv").cast("double")).alias("_sd"))
-    zs = (per_user.crossJoin(F.broadcast(stats))
-          .where(F.col("_sd") > 0)
-          .withColumn("_z", (F.col("_gmv").cast("double") - F.col("_mean")) / F.col("_sd"))
-          .where(F.col("_z") > z))
-    return (zs.select("user_id", money("_gmv").alias("gmv"), "trades",
-                      half_up_double("_z", 2).alias("z_score"))
+                .agg(F.sum("amount").alias("gmv"), F.count(F.lit(1)).alias("trades")))
+    stats = per_user.agg(F.avg("gmv").cast("double").alias("_mean"),
+                         F.stddev_pop(F.col("gmv").cast("double")).alias("_sd"))
+    return (per_user.crossJoin(F.broadcast(stats))
+            .where(F.col("_sd") > 0)
+            .withColumn("volume_z", (F.col("gmv").cast("double") - F.col("_mean")) / F.col("_sd"))
+            .where(F.col("volume_z") > z).drop("_mean", "_sd"))
+
+
+def gmv_outliers(trades: DataFrame, z: float = 3.0, limit: int = 50) -> DataFrame:
+    """The ``limit`` highest of :func:`volume_scores`, rounded; ties by user_id."""
+    return (volume_scores(trades, z).select("user_id", money("gmv").alias("gmv"), "trades",
+                                            half_up_double("volume_z", 2).alias("z_score"))
             .orderBy(F.col("z_score").desc(), "user_id").limit(limit))
 
 
+def risk_cases(volumes: DataFrame, withdrawals: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One case per account that a screen names: the findings of :func:`volume_scores`,
+    ``pass_through_withdrawals`` and :func:`wash_trades` side by side, and the number of
+    ``screens`` that name it.
+
+    Each screen is counted per account first, so the cases need no join. An account on both
+    sides of a wash trade counts it once.
+    """
+    none = F.lit(0).cast("bigint")
+    found = (volumes.select("user_id", "volume_z", none.alias("pass_through"), none.alias("wash_pairs"))
+             .union(withdrawals.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+                    .select("user_id", F.lit(None).cast("double"), "n", none))
+             .union(pairs.select(F.explode(F.array_distinct(F.array("buyer_id", "seller_id"))).alias("user_id"))
+                    .groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).select("user_id", F.lit(None).cast("double"), none, "n")))
+    return found.groupBy("user_id").agg(F.max("volume_z").alias("volume_z"), F.sum("pass_through").alias("pass_through"),
+                                        F.sum("wash_pairs").alias("wash_pairs"), F.count(F.lit(1)).cast("int").alias("screens"))
+
+
 def _second(ts: str) -> Column:
     """Seconds since 1970 on the clock of a zoneless timestamp."""
     return F.unix_date(F.to_date(ts)) * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)

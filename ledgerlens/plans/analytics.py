@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import (approx, cash, experiment, funnel, kpis, levels, lifetime, market, orders, quality,
-                                  realised, referral, retention, revenue, rfm, risk, sessions, value)
+from ledgerlens.operators import (approx, baskets, cash, experiment, funnel, kpis, levels, lifetime, market, orders, quality,
+                                  realised, referral, retention, revenue, rfm, risk, seasonal, segments, sessions, value)
 from ledgerlens.session import job_path
 from ledgerlens.sources.ingest import classify_cash
 from ledgerlens.sources.lake import parquet_write
@@ -252,3 +252,27 @@ def adjusted_ab_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """Effect of the hash-assigned arm on fees in the 30 days from 2026-06-01 on."""
     t = SourceTables(spark, source_dir)
     return experiment.adjusted_ab_test(t.users, t.trades, "2026-06-01")
+
+
+def account_risk_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One case per suspicious account. The cases and each screen's findings are written to the
+    job's folder, as tables ``cases``, ``volumes``, ``withdrawals`` and ``wash_trades``."""
+    folder = job_path(spark, "account_risk_review", source_dir)
+    screens = {"volumes": risk.volume_scores(SourceTables(spark, source_dir).trades),
+               "withdrawals": pass_through_withdrawals(spark, source_dir), "wash_trades": wash_trades(spark, source_dir)}
+    evidence = [spark.read.schema(found.schema).parquet(parquet_write(found, f"{folder}/{name}")) for name, found in screens.items()]
+    cases = risk.risk_cases(*evidence)
+    return spark.read.schema(cases.schema).parquet(parquet_write(cases, f"{folder}/cases"))
+
+
+def segment_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return segments.segment_behaviour(t.trades, rfm.rfm_segments(t.trades, AS_OF), t.assets)
+
+
+def assets_held_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.assets_held_together(SourceTables(spark, source_dir).trades)
+
+
+def unusual_revenue_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return seasonal.unusual_revenue_days(SourceTables(spark, source_dir).trades)

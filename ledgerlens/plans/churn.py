@@ -6,6 +6,7 @@ scaling, weights); the model jobs fit on its training rows and score its test ro
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn as C
-from ledgerlens.session import checkpoint_root, scratch_path
+from ledgerlens.session import checkpoint_root, job_path, scratch_path
+from ledgerlens.sources.lake import parquet_write, stored
 from ledgerlens.sources.tables import SourceTables
 
 AS_OF = "2026-07-01"
@@ -163,3 +165,41 @@ def run_churn_model(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def churn_model_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_churn_model(spark, source_dir, scratch_path(spark, "churn_model_run"))
+
+
+def forecast_churn(spark: SparkSession, t: SourceTables, as_of: str, output_dir: str, days: int = 30) -> DataFrame:
+    """The chance that each account active at ``as_of`` makes no trade in the ``days`` days
+    from then on, with its last trade date and past fees.
+
+    The forest learns from the accounts active ``days`` days earlier, of which it is known who
+    went on trading. A quarter of them is held out for the AUC, written to ``<output_dir>/auc``.
+    Where all accounts for training share one outcome there is nothing to learn, and its share
+    is the forecast.
+    """
+    now = dt.date.fromisoformat(as_of)
+    then = now - dt.timedelta(days=days)
+    facts = (t.users, t.trades, t.logins, t.cash)
+    past = stored(C.stopped_trading(C.active_accounts(*facts, then, days), t.trades, then, now), "forecast_training")
+    active = stored(C.active_accounts(*facts, now, days).withColumn("churned", F.lit(None).cast("int")), "forecast_accounts")
+    numeric = [*C.NUMERIC_FEATURES, "days_since_last_trade"]
+    channels = C.channel_values(past)
+    split = stored(C.stratified_split(past, "churned", TEST_SHARE, SEED), "forecast_split")
+    training = split.where(~F.col("is_test"))
+    known = training.agg(F.avg("churned"), F.count_distinct("churned")).first()
+    if known[1] == 2:
+        encoded = C.one_hot_features(past, channels, numeric_features=numeric).join(split.drop("churned"), "user_id")
+        weights = C.balanced_weights(training).select("user_id", "weight")
+        model = C.fit_forest(encoded.where(~F.col("is_test")).join(weights, "user_id"))
+        held_out = C.churn_forest(None, encoded.where("is_test"), model=model)
+        scored = C.churn_forest(None, C.one_hot_features(active, channels, numeric_features=numeric), model=model)
+    else:
+        chance = F.lit(0.5 if known[0] is None else float(known[0])).alias("probability")
+        held_out = split.where("is_test").select("user_id", "churned", chance)
+        scored = active.select("user_id", "churned", chance)
+    parquet_write(C.roc_auc(spark, {"forest": held_out}), f"{output_dir}/auc")
+    return active.join(scored.drop("churned"), "user_id").select(
+        "user_id", F.date_sub(F.lit(now), F.col("days_since_last_trade")).alias("last_trade_date"), "fee", "probability")
+
+
+def churn_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast_churn(spark, SourceTables(spark, source_dir), AS_OF, job_path(spark, "churn_forecast", source_dir))

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.session import job_path
 from ledgerlens.sources.lake import file_states, is_folder
 from ledgerlens.sources.tables import SourceTables, table_path
+from ledgerlens.streaming import alerts
 from ledgerlens.streaming import orders as so
+from ledgerlens.streaming import rolling
 from ledgerlens.streaming import trades as st
 from ledgerlens.streaming.versions import VersionedTable
 
@@ -25,14 +27,14 @@ def landed_files(spark: SparkSession, source_dir: str, table: str) -> tuple[str,
     return (path, "*.parquet") if is_folder(spark, path) else (source_dir, f"{table}.parquet")
 
 
-def job_folder(spark: SparkSession, name: str, source_dir: str, table: str) -> str:
+def job_folder(spark: SparkSession, name: str, source_dir: str, *tables: str) -> str:
     """The folder in which job ``name`` goes on, or a fresh one if files it knows have changed.
 
     The files are listed before the stream reads them, so one that is replaced meanwhile
     counts as changed next time.
     """
     root = job_path(spark, name, source_dir)
-    now = file_states(spark, table_path(source_dir, table))
+    now = {path: state for table in tables for path, state in file_states(spark, table_path(source_dir, table)).items()}
     runs = VersionedTable(spark, f"{root}/files")
     last = runs.latest_before()
     run = start = 0 if last is None else last + 1
@@ -73,3 +75,14 @@ def order_log_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return so.stream_order_status_mix(spark, *landed_files(spark, source_dir, "fact_order"),
                                       job_folder(spark, "stream_order_status_mix", source_dir, "fact_order"))
+
+
+def stream_pass_through_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    cash, trades = "fact_deposit_withdraw", "fact_trade"
+    return alerts.stream_pass_through_alerts(spark, landed_files(spark, source_dir, cash), landed_files(spark, source_dir, trades),
+                                             job_folder(spark, "stream_pass_through_alerts", source_dir, cash, trades))
+
+
+def rolling_active_traders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rolling.stream_active_traders(spark, *landed_files(spark, source_dir, "fact_trade"), SourceTables(spark, source_dir).users,
+                                         job_folder(spark, "rolling_active_traders", source_dir, "fact_trade"))
