@@ -64,10 +64,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest id reachable.
 
     Alternates large-star and small-star steps: each node hands its neighbours the
-    smallest id it knows, until every node points straight at its root. Both steps
-    aggregate map-side and join on node ids, so a hub with many edges is split by
-    adaptive execution, and the number of steps grows with the logarithm of the longest
-    chain.
+    smallest id it knows, until every node points straight at its root. The smallest ids
+    are aggregated map-side and written before edges are joined to them: both sides of
+    that join are then plain shuffles, so adaptive execution splits a hub with many edges.
+    The number of steps grows with the logarithm of the longest chain.
     """
     a, b = F.col("src"), F.col("dst")
     pairs = materialize(edges.where(a != b).select(F.greatest(a, b).alias("src"), F.least(a, b).alias("dst"))
@@ -79,10 +79,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         seen = state
         both = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
-        large = (both.where(F.col("dst") > F.col("src")).join(low, "src")
-                 .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
-        low = large.groupBy("src").agg(F.min("dst").alias("low"))
+        low = materialize(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low")), "lowest")
+        large = materialize(both.where(F.col("dst") > F.col("src")).join(low, "src")
+                            .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct(), "large_star")
+        low = materialize(large.groupBy("src").agg(F.min("dst").alias("low")), "lowest")
         small = (large.join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
                  .union(low.select("src", F.col("low").alias("dst"))))
         pairs = materialize(small.where("src != dst").distinct(), "components")

@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first, so that look-alike letters of other scripts, accents, digits
-written for letters and separators inside a word do not hide a term. An Aho-Corasick
-automaton then finds every lexicon term at the start of a word. Terms inside an exception
+Texts are folded first, so that look-alike letters of other scripts, accents and digits
+written for letters do not hide a term. An Aho-Corasick automaton then finds every lexicon
+term at the start of a word. Words that signs cut up ("mo-ron", "i.d.i.o.t") and single
+letters set apart by spaces are also read as one word, where a term must span a cut. Terms inside an exception
 phrase do not count. The summed weights are normalised by the length of the text and
 turned into a probability.
 
@@ -52,17 +53,34 @@ _SWAPPED = re.compile(r"(?<=[^\W\d_])[0134579@$!]+(?=[^\W\d_])|(?<![\w@$!])[0134
 _OTHER_SCRIPTS = re.compile("[ßđøłıͰ-ԯ]")
 _HIDDEN = re.compile("[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]+")  # soft hyphens, accents, zero-width signs
 _GAPS = re.compile(r"[\W_]+")
+_CUT_UP = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:(?:[^\w\s]|_)[^\W\d_]++)+|(?<!\S)(?:[^\W\d_] ){3,}+[^\W\d_](?!\S)")
 
 
-def fold(text: str) -> str:
-    """Lower-case words of plain letters, one space between them and at both ends."""
+def plain_letters(text: str) -> str:
+    """The text in lower case, with plain letters for accented, foreign and disguised ones."""
     text = text.lower()
     if not text.isascii():
         if _OTHER_SCRIPTS.search(text):
             text = text.translate(_LETTERS)
         text = _HIDDEN.sub("", unicodedata.normalize("NFKD", text))
-    text = _SWAPPED.sub(lambda m: m[0].translate(_SIGNS), text)
-    return f" {_GAPS.sub(' ', text).strip()} "
+    return _SWAPPED.sub(lambda m: m[0].translate(_SIGNS), text)
+
+
+def fold(text: str) -> str:
+    """Lower-case words of plain letters, one space between them and at both ends."""
+    return f" {_GAPS.sub(' ', plain_letters(text)).strip()} "
+
+
+def cut_up_weight(text: str, automaton: ahocorasick.Automaton) -> float:
+    """Summed weights of the terms that words of a :func:`plain_letters` text hide by cuts.
+    Each word counts by its heaviest term; terms that end before the first cut are found
+    without this."""
+    total = 0.0
+    for found in _CUT_UP.finditer(text):
+        first, *others = _GAPS.split(found[0])
+        total += max((weight for end, (length, weight) in automaton.iter(f" {first}{''.join(others)}")
+                      if weight is not None and end == length > len(first)), default=0.0)
+    return total
 
 
 @dataclass(frozen=True)
@@ -90,7 +108,8 @@ class ToxicityModel:
         number of words. Overlapping terms count once, by the heaviest."""
         automaton, out = self.automaton(), np.zeros(len(texts))
         for i, text in enumerate(texts if len(automaton) else ()):
-            words = fold(text or "")
+            text = plain_letters(text or "")
+            words = f" {_GAPS.sub(' ', text).strip()} "
             hits, spared = {}, []
             for end, (length, weight) in automaton.iter(words):
                 if weight is None:
@@ -98,7 +117,7 @@ class ToxicityModel:
                 else:
                     start = end - length + 1
                     hits[start] = max(weight, hits.get(start, 0.0))
-            total = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in spared))
+            total = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in spared)) + cut_up_weight(text, automaton)
             out[i] = total / (1 + math.log1p(words.count(" ")) / 10)
         return out
 

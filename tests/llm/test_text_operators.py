@@ -121,6 +121,14 @@ def test_codec_of_a_unigram_model():
     assert [i.tolist() for i in ids] == use.reference.encode(samples)
 
 
+def test_toxicity_reads_words_that_are_cut_up():
+    model = toxicity.ToxicityModel({"moron": 5.0, "idiot": 5.0})
+    hidden = ["a mo-ron", "i.d.i.o.t", "you i d i o t", "m_o_r_o_n!", "mo-r0n"]
+    clean = ["more on this", "a well-known state-of-the-art x-ray", "a b c d", "mo - ron", None, "", "a" * 2_000_000 + "-b"]
+    assert (model.densities(hidden) > 4).all() and not model.densities(clean).any()
+    assert model.densities(["moron-like idiot"])[0] == pytest.approx(model.densities(["moron like idiot"])[0])
+
+
 def test_toxicity_finds_hidden_terms_and_spares_exceptions():
     model = toxicity.ToxicityModel({"moron": 5.0, "trash": 5.0})
     scores = model.scores(["you mor0n", "you mоron", "MÓRON!", "the trash can", "kind words", None, ""])
