@@ -33,8 +33,8 @@ from ledgerlens.llm.common import corpus_table, tokenizer_file
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Chunks whose ids a Python worker keeps (the table is emptied when it is full), rows that it
 #: holds as Python objects, and characters of text whose words are merged together.
-KEPT_CHUNKS = 200_000
-SLICE_ROWS = 1_000
+KEPT_CHUNKS = 300_000
+SLICE_ROWS = 2_000
 SLICE_CHARS = 3_000_000
 _BREAK, _GONE = 1 << 30, (1 << 30) + 1
 
@@ -70,7 +70,13 @@ def word_splitter(newer: str) -> Callable[[str], list[str]]:
                           .replace(r"\p{N}+", rf"(?:(?!{signs})\p{{N}})+")).findall
     may_hold_newer = re.compile(f"[{min(newer)}-{chr(sys.maxunicode)}]").search
     newer = frozenset(newer)
-    return lambda text: exact(text) if may_hold_newer(text) and not newer.isdisjoint(text) else split(text)
+
+    def words(text: str) -> list[str]:
+        if text.isascii():
+            return [text] if text.isalpha() or text[:1] == " " and text[1:].isalpha() else split(text)
+        return exact(text) if may_hold_newer(text) and not newer.isdisjoint(text) else split(text)
+
+    return words
 
 
 # Words start with white space or hold none, so a space or line break after another
@@ -165,11 +171,14 @@ class MergeReplay:
         open_texts = [i for i, ids in enumerate(found) if None in ids]
         new = {chunk for i in open_texts for chunk, ids in zip(split[i], found[i]) if ids is None}
         new = {chunk: self.words(chunk) for chunk in new}
+        # Most new chunks are a known word with another sign, and a word is a chunk by itself.
+        ids_of = {word: known.get(word) for part in new.values() for word in part}
+        words = {word: word.encode() for word, ids in ids_of.items() if ids is None}
         # A word that is a token itself is never split, even where merges don't lead to it.
-        words = {word: word.encode() for part in new.values() for word in part}
-        ids_of = {word: array("I", [self.ranks[code]]).tobytes() for word, code in words.items() if code in self.ranks}
-        rest = [word for word in words if word not in ids_of]
+        ids_of.update((word, array("I", [self.ranks[code]]).tobytes()) for word, code in words.items() if code in self.ranks)
+        rest = [word for word in words if ids_of[word] is None]
         ids_of.update(zip(rest, self.merge([words[word] for word in rest])))
+        known.update((word, ids_of[word]) for word in rest)
         known.update((chunk, b"".join([ids_of[word] for word in part])) for chunk, part in new.items())
         for i in open_texts:
             found[i] = map(known.__getitem__, split[i])
