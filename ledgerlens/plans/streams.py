@@ -64,7 +64,7 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_user_daily_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return st.incremental_user_daily_merge(spark, *landed_files(spark, source_dir, "fact_trade"), t.assets, t.users,
-                                           job_folder(spark, "incremental_user_daily_merge", source_dir, "fact_trade"))
+                                           job_folder(spark, "incremental_user_daily_merge", source_dir, "fact_trade"), files_per_batch=None)
 
 
 def order_log_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""A de-duplicating, date-partitioned append-only table of facts.
+"""A de-duplicating append-only table of facts, kept as one version per batch.
 
-A new batch is de-duplicated on its key, anti-joined against the stored rows of
-the dates it touches (partition pruning keeps this to those days, however long
-the history) and appended. Repeats of stored keys are never written again, and
-replaying a batch appends nothing.
+A new batch is anti-joined against the keys of the batches before it and written as a
+version of its own. Only key columns are read back, and only from files whose keys reach
+into the batch's range. Repeats of stored keys are never written again, and replaying a
+stored batch writes nothing.
 """
 
 from __future__ import annotations
@@ -11,39 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.common import distinct_rows
-from ledgerlens.sources.lake import path_exists
+from ledgerlens.streaming.versions import VersionedTable
 
 
 class DedupLedger:
-    def __init__(self, spark: SparkSession, path: str, key: str, date_col: str = "trade_date"):
-        self.spark = spark
-        self.path = path
-        self.key = key
-        self.date_col = date_col
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+    def __init__(self, spark: SparkSession, path: str, *key: str):
+        self.table = VersionedTable(spark, path)
+        self.key = list(key)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
-    def stored(self, dates: list) -> DataFrame | None:
-        if not self.exists() or not dates:
-            return None
-        return self.read().where(F.col(self.date_col).isin(dates))
-
-    def append(self, batch: DataFrame) -> list:
-        """Append the batch's unseen keys; return the dates the batch touches."""
-        batch = distinct_rows(batch, self.key).persist()
-        try:
-            dates = [r[0] for r in batch.select(self.date_col).distinct().collect()]
-            old = self.stored(dates)
-            new = batch if old is None else batch.join(old.select(self.key), self.key, "left_anti")
-            # rebalance: adaptive execution packs small days into few files and
-            # splits a heavy day across tasks.
-            (new.hint("rebalance", self.date_col)
-             .write.mode("append").partitionBy(self.date_col).parquet(self.path))
-        finally:
-            batch.unpersist()
-        return dates
+        return self.table.read(*self.table.versions())
+
+    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of ``batch`` (one per key) whose keys are new; return them as stored."""
+        stored = self.table.versions()
+        if batch_id not in stored:
+            earlier = [v for v in stored if v < batch_id]
+            if earlier:
+                first = self.key[0]
+                low, high = batch.agg(F.min(first), F.max(first)).first()
+                known = self.table.read(*earlier).where(F.col(first).between(F.lit(low), F.lit(high))).select(*self.key)
+                batch = batch.join(known, self.key, "left_anti")
+            self.table.write(batch, batch_id)
+        return self.table.read(batch_id)

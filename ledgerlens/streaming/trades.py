@@ -7,13 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from ledgerlens.operators.warehouse import DETAIL_COLUMNS, TRADE_COLUMNS, dwd_trade_detail, dws_user_daily
+from ledgerlens.operators.common import distinct_trades
+from ledgerlens.operators.warehouse import TRADE_COLUMNS, dwd_trade_detail, dws_user_daily, summary_sums
 from ledgerlens.schemas import SCHEMAS
-from ledgerlens.sources.lake import overwrite_partitions, path_exists
 from ledgerlens.streaming.ledger import DedupLedger
 from ledgerlens.streaming.versions import VersionedTable
 
+BATCH_BYTES = 1 << 30
+
 
 def read_trade_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet",
                       files_per_batch: int | None = None) -> DataFrame:
@@ -21,9 +24,16 @@ def read_trade_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.p
     arrival order, with the declared schema."""
     reader = (spark.readStream.schema(SCHEMAS["fact_trade"]).option("pathGlobFilter", pattern)
               .option("latestFirst", "false"))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return limit_batches(reader, files_per_batch).parquet(landing_dir)
+
+
+def limit_batches(reader: DataStreamReader, files: int | None) -> DataStreamReader:
+    """Take ``files`` files into a batch, or by default as many as :data:`BATCH_BYTES` hold.
+
+    A batch is compared with what earlier ones have stored, so a backlog of many small files
+    costs least in few batches.
+    """
+    return reader.option("maxFilesPerTrigger", files) if files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -41,13 +51,14 @@ def with_trade_date(df: DataFrame) -> DataFrame:
 
 
 class TradeSink:
-    """Each trade_id written once, partitioned by trade date."""
+    """Each trade_id written once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ledger = DedupLedger(spark, path, "trade_id", "trade_date")
+        self.ledger = DedupLedger(spark, path, "trade_id")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> list:
-        return self.ledger.append(with_trade_date(batch.select(*TRADE_COLUMNS)))
+    def handle(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write the trades of ``batch`` that are new and return them."""
+        return self.ledger.append(distinct_trades(batch, TRADE_COLUMNS), batch_id)
 
     def read(self) -> DataFrame:
         return self.ledger.read().select(*TRADE_COLUMNS)
@@ -64,26 +75,29 @@ def daily_revenue(trades: DataFrame) -> DataFrame:
 class DailyRevenue:
     """The trade sink plus a per-day result table.
 
-    The days a batch touches are recomputed from the sink; the result has one row
-    per day, so each batch writes it whole as a new version (one small file), with
-    the touched days replaced.
+    A batch adds the sums of its new trades to the days before it, and counts the traders
+    that a day did not have yet. The result has one row per day, so each batch writes it
+    whole as a new version (one small file).
     """
 
     def __init__(self, spark: SparkSession, sink_path: str, result_path: str):
         self.spark = spark
         self.sink = TradeSink(spark, sink_path)
+        self.traders = DedupLedger(spark, f"{result_path}_traders", "trade_date", "user_id")
         self.result = VersionedTable(spark, result_path)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.sink.handle(batch, batch_id)
-        if not dates:
-            return
-        touched = daily_revenue(self.sink.ledger.stored(dates))
+        new = with_trade_date(self.sink.handle(batch, batch_id))
+        active = self.traders.append(new.where("user_id IS NOT NULL").select("trade_date", "user_id").distinct(), batch_id)
+        days = daily_revenue(new).drop("active_users").join(
+            active.groupBy("trade_date").agg(F.count(F.lit(1)).alias("active_users")), "trade_date", "left")
         prev = self.result.latest_before(batch_id)
         if prev is not None:
-            kept = self.result.read(prev).where(~F.col("trade_date").isin(dates))
-            touched = touched.unionByName(kept)
-        self.result.write(touched.coalesce(1), batch_id)
+            days = days.unionByName(self.result.read(prev))
+        total = days.groupBy("trade_date").agg(
+            F.sum("trades").alias("trades"), F.coalesce(F.sum("active_users"), F.lit(0)).alias("active_users"),
+            F.sum("gmv").cast("decimal(38,8)").alias("gmv"), F.sum("fee").cast("decimal(38,8)").alias("fee"))
+        self.result.write(total.coalesce(1), batch_id)
         if prev is not None:  # a replay of this batch needs the version before it
             self.result.drop_replaced(prev)
 
@@ -100,10 +114,10 @@ class DailyRevenue:
 class UserDailyMerge:
     """Merges each batch of trades into the user-day summary.
 
-    Qualifying trades (as in the clean detail layer) are appended once to a
-    merged-trade ledger; the summary partitions of the dates the batch touches
-    are then rebuilt from the ledger, so late trades update past days and a
-    replayed batch leaves the summary unchanged.
+    Qualifying trades (as in the clean detail layer) are stored once in a merged-trade
+    ledger. The new ones are summed per account, day and asset into the batch's own version
+    of the summary, and the versions add up to the user-days. So late trades update past
+    days, a replayed batch leaves the summary unchanged, and a batch costs what it holds.
     """
 
     def __init__(self, spark: SparkSession, assets: DataFrame, users: DataFrame, ledger_path: str,
@@ -111,24 +125,24 @@ class UserDailyMerge:
         self.spark = spark
         self.assets = assets
         self.users = users
-        self.ledger = DedupLedger(spark, ledger_path, "trade_id", "trade_date")
-        self.summary_path = summary_path
+        self.ledger = DedupLedger(spark, ledger_path, "trade_id")
+        self.summary = VersionedTable(spark, summary_path)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         detail = dwd_trade_detail(batch.select(*TRADE_COLUMNS), self.assets, self.users)
-        dates = self.ledger.append(detail.select(*DETAIL_COLUMNS))
-        if dates:
-            summary = dws_user_daily(self.ledger.stored(dates))
-            overwrite_partitions(summary, self.summary_path, "trade_date")
+        new = self.ledger.append(detail.select(
+            "trade_id", "user_id", "trade_date", "base_asset_id", "side", "amount", "fee"), batch_id)
+        self.summary.write(new.groupBy("user_id", "trade_date", "base_asset_id").agg(*summary_sums()), batch_id)
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.summary_path):
+        versions = self.summary.versions()
+        if not versions:
             return dws_user_daily(self.spark.createDataFrame([], dwd_schema(self.spark)))
-        return self.spark.read.parquet(self.summary_path).select(
-            "user_id", "trade_date", "trade_cnt", F.col("gmv").cast("decimal(34,8)").alias("gmv"),
-            F.col("fee").cast("decimal(30,8)").alias("fee"),
-            F.col("buy_amount").cast("decimal(34,8)").alias("buy_amount"),
-            F.col("sell_amount").cast("decimal(34,8)").alias("sell_amount"), "asset_variety")
+        sums = {"trade_cnt": "bigint", "gmv": "decimal(34,8)", "fee": "decimal(30,8)",
+                "buy_amount": "decimal(34,8)", "sell_amount": "decimal(34,8)"}
+        return self.summary.read(*versions).groupBy("user_id", "trade_date").agg(
+            *[F.sum(name).cast(kind).alias(name) for name, kind in sums.items()],
+            F.count_distinct("base_asset_id").alias("asset_variety"))
 
 
 def dwd_schema(spark: SparkSession):

@@ -164,3 +164,13 @@ def test_job_goes_on_in_its_folder_until_a_known_file_changes(spark, odd_dir, sc
     assert len(set(seen)) == 1
     os.utime(os.path.join(folder, "part-001.parquet"), (1, 1))
     assert streams.job_folder(spark, "job", scratch, "fact_trade") not in seen
+
+
+def test_merge_writes_only_what_a_batch_adds(spark, odd_tables, scratch):
+    job = st.UserDailyMerge(spark, odd_tables.assets, odd_tables.users, os.path.join(scratch, "ledger"), os.path.join(scratch, "summary"))
+    late = warehouse.dwd_trade_detail(odd_tables.trades, odd_tables.assets, odd_tables.users).agg(F.min("trade_id")).first()[0]
+    job.handle(odd_tables.trades.where(F.col("trade_id") != late), 0)
+    job.handle(odd_tables.trades, 1)
+    assert (job.ledger.table.read(1).count(), job.summary.read(1).count()) == (1, 1)
+    assert rows(job.read()) == rows(warehouse.dws_user_daily(
+        warehouse.dwd_trade_detail(odd_tables.trades, odd_tables.assets, odd_tables.users)))
