@@ -53,7 +53,7 @@ def job_folder(spark: SparkSession, name: str, source_dir: str, *tables: str) ->
 
 def stream_trade_dedup_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.stream_trade_dedup_sink(spark, *landed_files(spark, source_dir, "fact_trade"),
-                                      job_folder(spark, "stream_trade_dedup_sink", source_dir, "fact_trade"))
+                                      job_folder(spark, "stream_trade_dedup_sink", source_dir, "fact_trade"), files_per_batch=None)
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

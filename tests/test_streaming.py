@@ -13,6 +13,7 @@ from ledgerlens.plans import streams
 from ledgerlens.sources.tables import SourceTables
 from ledgerlens.streaming import orders as so
 from ledgerlens.streaming import trades as st
+from ledgerlens.streaming.versions import VersionedTable
 
 
 def land(source: str, table: str, folder: str, parts: int, reverse: bool = False) -> list[str]:
@@ -174,3 +175,11 @@ def test_merge_writes_only_what_a_batch_adds(spark, odd_tables, scratch):
     assert (job.ledger.table.read(1).count(), job.summary.read(1).count()) == (1, 1)
     assert rows(job.read()) == rows(warehouse.dws_user_daily(
         warehouse.dwd_trade_detail(odd_tables.trades, odd_tables.assets, odd_tables.users)))
+
+
+@pytest.mark.parametrize("job", ["stream_trade_dedup_sink"])
+def test_small_files_share_a_batch(spark, odd_dir, scratch, job):
+    land(odd_dir, "fact_trade", os.path.join(scratch, "fact_trade.parquet"), parts=3)
+    getattr(streams, job)(spark, scratch)
+    folder = streams.job_folder(spark, job, scratch, "fact_trade")
+    assert VersionedTable(spark, f"{folder}/sink").versions() == [0]
