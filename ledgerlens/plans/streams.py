@@ -58,7 +58,7 @@ def stream_trade_dedup_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.stream_daily_revenue(spark, *landed_files(spark, source_dir, "fact_trade"),
-                                   job_folder(spark, "stream_daily_revenue", source_dir, "fact_trade"))
+                                   job_folder(spark, "stream_daily_revenue", source_dir, "fact_trade"), files_per_batch=None)
 
 
 def incremental_user_daily_merge(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -177,7 +177,7 @@ def test_merge_writes_only_what_a_batch_adds(spark, odd_tables, scratch):
         warehouse.dwd_trade_detail(odd_tables.trades, odd_tables.assets, odd_tables.users)))
 
 
-@pytest.mark.parametrize("job", ["stream_trade_dedup_sink"])
+@pytest.mark.parametrize("job", ["stream_trade_dedup_sink", "stream_daily_revenue"])
 def test_small_files_share_a_batch(spark, odd_dir, scratch, job):
     land(odd_dir, "fact_trade", os.path.join(scratch, "fact_trade.parquet"), parts=3)
     getattr(streams, job)(spark, scratch)
