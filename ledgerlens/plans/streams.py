@@ -80,7 +80,7 @@ def stream_order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_pass_through_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     cash, trades = "fact_deposit_withdraw", "fact_trade"
     return alerts.stream_pass_through_alerts(spark, landed_files(spark, source_dir, cash), landed_files(spark, source_dir, trades),
-                                             job_folder(spark, "stream_pass_through_alerts", source_dir, cash, trades))
+                                             job_folder(spark, "stream_pass_through_alerts", source_dir, cash, trades), files_per_batch=None)
 
 
 def rolling_active_traders(spark: SparkSession, source_dir: str) -> DataFrame:

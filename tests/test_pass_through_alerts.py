@@ -15,6 +15,7 @@ from ledgerlens.operators.risk import risk_cases
 from ledgerlens.plans import analytics, streams
 from ledgerlens.plans.behaviour_sql import STREAM_PASS_THROUGH_ALERTS_SQL
 from ledgerlens.streaming.alerts import PassThroughAlerts, cash_events, stream_pass_through_alerts, trade_events
+from ledgerlens.streaming.versions import VersionedTable
 
 from compare import assert_same, duck
 from test_streaming import land, stage
@@ -42,6 +43,15 @@ def test_late_files_and_restarts_give_the_same_alerts(spark, odd_dir, scratch):
     assert_same(out, duck(odd_dir), STREAM_PASS_THROUGH_ALERTS_SQL)
 
 
+def test_small_files_share_a_batch(spark, odd_dir, scratch):
+    tables = ("fact_deposit_withdraw", "fact_trade")
+    for table in tables:
+        land(odd_dir, table, os.path.join(scratch, f"{table}.parquet"), parts=3)
+    assert_same(streams.stream_pass_through_alerts(spark, scratch), duck(odd_dir), STREAM_PASS_THROUGH_ALERTS_SQL)
+    folder = streams.job_folder(spark, "stream_pass_through_alerts", scratch, *tables)
+    assert VersionedTable(spark, f"{folder}/events").versions() == [0]
+
+
 def test_late_rows_add_change_and_cancel_alerts(spark, scratch):
     """Made-up movements: hour of each event in brackets."""
     alerts = PassThroughAlerts(spark, os.path.join(scratch, "alerts"))
