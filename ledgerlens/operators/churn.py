@@ -184,7 +184,8 @@ def churn_logistic(train: DataFrame, test: DataFrame, features: str = "scaled",
     MLlib minimises the weight-normalised loss plus regParam/2 |b|^2, which equals
     C x summed weighted loss + |b|^2 / 2 when regParam = 1 / (C x total weight).
     """
-    fit_rows = _fit_rows(train, features)
+    # Every step of the fit sends a result from each partition to Spark's driver.
+    fit_rows = _fit_rows(train.coalesce(train.sparkSession.sparkContext.defaultParallelism), features)
     total_weight = fit_rows.agg(F.sum("weight")).first()[0] or 1.0
     lr = LogisticRegression(featuresCol="_vec", labelCol="_label", weightCol="weight",
                             maxIter=max_iter, regParam=1.0 / (c * total_weight), elasticNetParam=0.0,

@@ -88,3 +88,12 @@ def test_model_jobs_leave_nothing_cached(spark, sf0001):
     before = cache.numCachedEntries()
     assert jobs.balanced_weights(spark, sf0001).count() > 0
     assert cache.numCachedEntries() == before
+
+
+def test_logistic_fit_runs_in_few_partitions(spark, monkeypatch):
+    seen, fit_rows = [], churn._fit_rows
+    monkeypatch.setattr(churn, "_fit_rows", lambda train, col: seen.append(train.rdd.getNumPartitions()) or fit_rows(train, col))
+    rows = spark.range(400).selectExpr("id AS user_id", "int(id % 2) AS churned", "1.0D AS weight",
+                                       "array(double(id % 7)) AS scaled").repartition(64)
+    assert churn.churn_logistic(rows, rows).count() == 400
+    assert seen[0] <= spark.sparkContext.defaultParallelism
