@@ -1,35 +1,31 @@
 """Groups the spellings of a word: which words differ by one letter, and which of them is
 the usual form.
 
-Near words are found in a trie that is kept as a table of edges. A state says that a word
-has been read up to a position, that this led to a node, and whether an edit was needed.
-The states of one depth are joined with the edges of that depth, which gives the states of
-the next; a state whose edge has only one word below is compared with it and ends there.
-
-An edit lies in the first half of a word or in the second, so the other half is shared.
-Each word therefore enters the trie at its middle, and enters a second trie of reversed
-words at its middle too. Near the root, where nodes have many edges, nothing is searched.
+Near words are found through keys that they share. Words that differ in one letter are equal
+once that letter is covered, and a word without one of its letters may be another word. Every
+word thus gets about two keys per letter, and each group of words with the same key adds to
+its members how many near words they have there and which of them is the most frequent. Pairs
+are never written out, so the work grows with the letters of all different words.
+
+The keys of a very long word would take the square of its length. Of two near words, though,
+one half is the same in both, so long words are compared with those that share a half.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
-from os.path import commonprefix
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from ledgerlens.llm.common import materialize
 
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 500_000
-#: Words with the same first letters are sorted together to find how much more they share.
-SORTED_LETTERS = 6
+#: Words of more letters are compared by halves.
+KEYED_LETTERS = 32
 #: Lower-cases A-Z and turns all but letters of Latin-1 into spaces.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 192 else 32 for c in range(256))
 
@@ -56,95 +52,60 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _half(word: str | Column) -> Column:
-    return F.floor(F.length(word) / 2).cast("int")
+def _near_by_key(words: DataFrame) -> DataFrame:
+    """``(word, n_near, near_n, near)`` per word and key: how many near words share the key and
+    the most frequent of them. Covers pairs of words of up to :data:`KEYED_LETTERS` letters.
 
-
-@F.pandas_udf(IntegerType())
-def _shared_letters(word: pd.Series, previous: pd.Series, following: pd.Series) -> pd.Series:
-    """How many first letters a word shares with one of its neighbours."""
-    return pd.Series([max(len(commonprefix((a, b or ""))), len(commonprefix((a, c or ""))))
-                      for a, b, c in zip(word, previous, following)], dtype="int32")
-
-
-def trie_edges(words: DataFrame) -> DataFrame:
-    """The edges of the tries of ``(back, x, n)``: per node (the letters that lead to it) and
-    next letter ('' where a word ends), the number of words below, the letters that follow
-    and, if there is one word only, that word and its ``n``.
-
-    Only nodes that a word of nearly the same length can enter at its middle or pass later
-    are kept, and none below the point where a word no longer shares its beginning.
+    Keys are the word with one letter covered, the word without one letter, and the word itself.
     """
-    near = Window.partitionBy("back", F.substring("x", 1, SORTED_LETTERS)).orderBy("x")
-    shared = _shared_letters("x", F.lag("x").over(near), F.lead("x").over(near))
-    first = F.floor((F.length("x") - F.when(F.col("back"), 0).otherwise(1)) / 2).cast("int")
-    last = F.least(F.greatest(shared, F.lit(SORTED_LETTERS)), F.length("x"))
-    return (words.withColumn("first", first).withColumn("last", last).where("first <= last")
-            .withColumn("depth", F.explode(F.sequence("first", "last")))
-            .groupBy("back", "depth", F.expr("substring(x, 1, depth)").alias("node"),
-                     F.expr("substring(x, depth + 1, 1)").alias("letter"))
-            .agg(F.count(F.lit(1)).alias("below"), F.collect_set(F.expr("substring(x, depth + 2, 1)")).alias("nexts"),
-                 F.min("x").alias("only"), F.min("n").alias("only_n")))
-
-
-def _next_states() -> Column:
-    """What a state and an edge of its node lead to: a near word or up to three states.
-
-    The edit is made at the first letter that differs, so each near word is reached once.
-    """
-    def letter(ahead: int) -> Column:
-        return F.expr(f"substring(x, at + {ahead + 1}, 1)")
-
-    def follows(ahead: int) -> Column:
-        return F.array_contains("nexts", letter(ahead))
-
-    def state(when: Column, step: int, edited: Column) -> Column:
-        return F.when(when & (F.col("below") > 1), F.struct(
-            F.concat("node", "letter").alias("node"), (F.col("at") + step).alias("at"), edited.alias("edited"),
-            F.lit(None).cast("string").alias("near"), F.lit(None).cast("long").alias("near_n")))
-
-    edited, same, inside = F.col("edited"), F.col("letter") == letter(0), letter(0) != ""
-    is_near = F.when(edited, F.col("only") == F.concat("node", F.expr("substring(x, at + 1)"))).otherwise(
-        F.levenshtein("x", "only", 1) == 1)
-    # What the first trie finds too, as both words have the same first half, is left to it.
-    is_new = ~F.col("back") | (F.right("x", _half("x")) != F.right("only", _half("x")))
-    near = F.when((F.col("below") == 1) & (~edited | same) & is_near & is_new, F.struct(
-        F.lit(None).cast("string").alias("node"), F.lit(None).cast("int").alias("at"), edited.alias("edited"),
-        F.col("only").alias("near"), F.col("only_n").alias("near_n")))
-    return F.array_compact(F.array(
-        near,
-        state(same & inside & (~edited | follows(1)), 1, edited),
-        state(~edited & ~same & inside & follows(1), 1, F.lit(True)),
-        state(~edited & ~same & follows(0), 0, F.lit(True)),
-        state(~edited & ~same & (letter(1) == F.col("letter")) & follows(2), 2, F.lit(True))))
+    size, at = F.length("word"), F.col("at")
+    gone = at - size
+    keys = (words.where(size <= KEYED_LETTERS)
+            .select("word", "n", F.explode(F.sequence(F.lit(0), 2 * size)).alias("at"))
+            # Equal letters in a row leave the same rest, whichever of them goes.
+            .where((at <= size) | (F.substring("word", gone, F.lit(1)) != F.substring("word", gone + 1, F.lit(1))))
+            .select("word", "n", (at == 0).alias("whole"), at.between(1, size).alias("covered"),
+                    F.when(at == 0, F.col("word")).when(at <= size, F.overlay("word", F.lit("*"), at, F.lit(1)))
+                    .otherwise(F.overlay("word", F.lit(""), gone, F.lit(1))).alias("key")))
+    ranked = Window.partitionBy("key").orderBy(F.desc("whole"), F.desc("n"), "word")
+    group = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    member = F.struct("n", "word", "whole")
+    leads = F.col("place") == 1
+    return (keys.withColumn("place", F.row_number().over(ranked)).withColumn("size", F.count(F.lit(1)).over(group))
+            .withColumn("first", F.first(member).over(group)).withColumn("second", F.nth_value(member, 2).over(group))
+            # Words that only have the same rest are near that rest, not each other.
+            .where((F.col("size") > 1) & (F.col("covered") | F.col("first.whole")))
+            .withColumn("best", F.when(leads, F.col("second")).otherwise(F.col("first")))
+            .select("word", F.when(leads | F.col("covered"), F.col("size") - 1).otherwise(1).alias("n_near"),
+                    F.col("best.n").alias("near_n"), F.col("best.word").alias("near")))
+
+
+def _near_by_half(words: DataFrame) -> DataFrame:
+    """The same columns, one row per near word, for pairs of which the longer word has more
+    than :data:`KEYED_LETTERS` letters."""
+    size = F.length("word")
+    sides = (words.where(size >= KEYED_LETTERS)
+             .select("word", "n", F.explode(F.array(size, size + 1)).alias("longer"))
+             .where(F.col("longer") > KEYED_LETTERS)
+             .withColumn("half", F.floor((F.col("longer") - 1) / 2).cast("int"))
+             .select("word", "n", "longer", F.explode(F.array(
+                 F.struct(F.lit(False).alias("back"), F.substring("word", F.lit(1), F.col("half")).alias("part")),
+                 F.struct(F.lit(True).alias("back"), F.substring("word", -F.col("half"), F.col("half")).alias("part")))).alias("s"))
+             .select("word", "n", "longer", "s.*"))
+    other = sides.withColumnsRenamed({"word": "near", "n": "near_n"})
+    return (sides.join(other, ["longer", "back", "part"])
+            .where((F.greatest(size, F.length("near")) == F.col("longer")) & (F.levenshtein("word", "near", 1) == 1))
+            .select("word", F.lit(1).cast("long").alias("n_near"), "near_n", "near").distinct())
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``(word, near, near_n)`` for every two words that differ by one inserted, deleted or
-    replaced letter, in both directions. ``words`` holds each ``word`` once, with its ``n``.
-
-    One join per depth; there are as many depths as letters in the longest beginning that
-    two words share.
-    """
-    both = materialize(words.select(F.explode(F.array(
-        F.struct(F.lit(False).alias("back"), F.col("word").alias("x")),
-        F.struct(F.lit(True).alias("back"), F.reverse("word").alias("x")))).alias("e"), "n").select("e.*", "n"), "trie_words")
-    edges = materialize(trie_edges(both), "trie_edges")
-    first, last = edges.agg(F.min("depth"), F.max("depth")).first()
-    middle = F.when(F.col("back"), F.length("x") - _half("x")).otherwise(_half("x"))
-    entering = both.select("back", "x", F.substring("x", F.lit(1), middle).alias("node"), middle.alias("at"),
-                           F.lit(False).alias("edited"))
-    tables = []
-    for depth in range(first or 0, (last or 0) + 1):
-        states = entering.where(F.col("at") == depth)
-        if tables:
-            states = states.union(tables[-1].where("near is null").select(*states.columns))
-        step = (states.join(edges.where(F.col("depth") == depth), ["back", "node"])
-                .select("back", "x", F.explode(_next_states()).alias("s")).select("back", "x", "s.*"))
-        tables.append(materialize(step, "trie_states"))
-    found = reduce(DataFrame.union, tables).where("near is not null")
-    return found.select(*(F.when(F.col("back"), F.reverse(c)).otherwise(F.col(c)).alias(name)
-                          for c, name in (("x", "word"), ("near", "near"))), "near_n")
+    """``(word, n_near, near_n, near)`` for every word that has near words, which differ from it
+    by one inserted, deleted or replaced letter: their number, and the most frequent of them
+    (the first in code-point order, if several are). ``words`` holds each ``word`` once, with
+    its ``n``."""
+    return (_near_by_key(words).union(_near_by_half(words)).groupBy("word")
+            .agg(F.sum("n_near").alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
+            .select("word", "n_near", (-F.col("best.col1")).alias("near_n"), "best.near"))
 
 
 def roots(forms: DataFrame) -> DataFrame:
@@ -173,11 +134,9 @@ def group_spellings(docs: DataFrame, least_letters: int = 5, least_count: int =
     are not read.
     """
     words = materialize(count_words(docs, text).where((F.length("word") >= least_letters) & (F.col("n") >= least_count)), "words")
-    best = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"),
-                                                 F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
-    usual = -F.col("best.col1") >= factor * F.col("n")
-    formed = materialize(words.join(best, "word", "left").select(
-        "word", F.when(usual, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        F.when(usual, -F.col("best.col1")).alias("form_n")), "forms")
+    usual = F.col("near_n") >= factor * F.col("n")
+    formed = materialize(words.join(near_words(words), "word", "left").select(
+        "word", F.when(usual, F.col("near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
+        F.when(usual, F.col("near_n")).alias("form_n")), "forms")
     return (formed.join(roots(formed.where("form is not null")), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))

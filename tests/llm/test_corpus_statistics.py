@@ -111,6 +111,18 @@ def test_spelling_groups_match_comparing_all_words(spark):
     assert any(r[1] and r[1] != r[2] for r in got)
 
 
+def test_long_words_take_no_more_steps_than_short_ones(spark, monkeypatch):
+    tables, materialize = [], spelling.materialize
+    monkeypatch.setattr(spelling, "materialize", lambda df, name: tables.append(name) or materialize(df, name))
+    letters = "abcdefghij" * 7
+    words = [start + letters[:n] + end for n in (30, 31, 32, 33, 60) for start in ("", "é") for end in ("", "x", "yy")]
+    counts = {w: 3 + 5 * i % 23 for i, w in enumerate(words)}
+    docs = spark.createDataFrame([(f"{w} " * n,) for w, n in counts.items()], "text string")
+    got = {r.word: (r.n, r.n_near) for r in spelling.group_spellings(docs).collect()}
+    assert got == {w: (n, sum(abs(len(v) - len(w)) < 2 and one_edit(v, w) for v in words)) for w, n in counts.items()}
+    assert len(tables) < 10
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     file = tokenizer_file("byte_bpe_multi_50k.tiktoken")
