@@ -61,6 +61,16 @@ def model_tokenizer(model: ModelProto) -> Tokenizer:
     return tokenizer
 
 
+def space_run_pieces(model: ModelProto) -> dict[int, int]:
+    """Length to id of the pieces of spaces only, if a BPE model merges these after all others
+    and gives them one score; else empty."""
+    runs = {len(p.piece): i for i, p in enumerate(model.pieces) if p.type == NORMAL and not p.piece.strip(SPACE)}
+    scores = {model.pieces[i].score for size, i in runs.items() if size > 1}
+    others = [p.score for p in model.pieces if p.type == NORMAL and len(p.piece) > 1 and p.piece.strip(SPACE)]
+    last = model.trainer_spec.model_type == BPE and 1 in runs and len(scores) == 1 and max(scores) < min(others, default=0)
+    return runs if last else {}
+
+
 class Codec:
     """Encodes and decodes batches of texts with one SentencePiece model.
 
@@ -75,6 +85,9 @@ class Codec:
         self.words.normalizer = normalizers.Sequence([])
         self.reference = SentencePieceProcessor(model_proto=serialized)
         self.threads = threads
+        self.runs = space_run_pieces(model)
+        self.spaces = np.zeros(len(model.pieces), np.int64)
+        self.spaces[list(self.runs.values())] = list(self.runs)
         rules = model.normalizer_spec
         self.prefixed = rules.add_dummy_prefix
         self.plain = not rules.precompiled_charsmap and not rules.remove_extra_whitespaces
@@ -95,6 +108,24 @@ class Codec:
             if back != word:
                 self.lossy.add(word)
 
+    def _merge_leftmost(self, ids: list[int]) -> list[int]:
+        """Cut runs of spaces as equal scores ask for: the leftmost pair that can merge does so
+        first. Merge ranks can't say that, as every pair has a rank of its own."""
+        sizes = self.spaces[ids]
+        inside = np.concatenate([[False], sizes > 0, [False]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        out, done = [], 0
+        for start, end in zip(edges[0::2].tolist(), edges[1::2].tolist()):
+            if end - start > 1:
+                cut = []
+                for _ in range(sizes[start:end].sum()):
+                    cut.append(1)
+                    while len(cut) > 1 and cut[-2] + cut[-1] in self.runs:
+                        cut[-2:] = [cut[-2] + cut[-1]]
+                out += ids[done:start] + [self.runs[size] for size in cut]
+                done = end
+        return out + ids[done:]
+
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool], list[bool]]:
         """The ids of each text, whether the SentencePiece library gives the same, and
         whether decoding gives the normalised text back."""
@@ -110,6 +141,8 @@ class Codec:
             self._learn(new)
         whole = [texts[i] for i, words in enumerate(split) if words is None]
         direct = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
+        if self.runs:
+            direct = [self._merge_leftmost(ids) for ids in direct]
         own = iter(zip(whole, direct, self.reference.encode(whole, num_threads=self.threads), self.decode(direct)))
         out = []
         for words in split:
