@@ -22,6 +22,7 @@ from ledgerlens.functions.rounding import half_up_double, ratio_half_up
 from ledgerlens.functions.tiles import rank_within
 from ledgerlens.operators.common import distinct_rows, trader_trades
 from ledgerlens.schemas import normalized
+from ledgerlens.session import checkpoint_root
 
 NUMERIC_FEATURES = ("kyc_level", "vip_level", "account_age_days", "trades", "gmv", "fee",
                     "active_days", "logins", "deposit_cnt", "deposit_usd")
@@ -166,8 +167,16 @@ def _fit_input(df: DataFrame, col: str, label: str = "churned") -> DataFrame:
 
 
 def _fit_rows(train: DataFrame, col: str) -> DataFrame:
-    """Training rows cached for the iterative fit; all partitions take part in it."""
-    return _fit_input(train, col).persist()
+    """Training rows for the iterative fit, checkpointed; all partitions take part in it.
+
+    Every task of a fit reports the metrics of all operators its rows come from to Spark's
+    driver. The checkpoint leaves out the joins before it and keeps rows and partitions.
+    """
+    checkpoint_root(train.sparkSession)
+    cached = _fit_input(train, col).persist()
+    rows = cached.select("_vec", "_label", "weight").checkpoint()
+    cached.unpersist()
+    return rows
 
 
 def _score(model, test: DataFrame, label: str = "churned") -> DataFrame:
@@ -190,9 +199,7 @@ def churn_logistic(train: DataFrame, test: DataFrame, features: str = "scaled",
     lr = LogisticRegression(featuresCol="_vec", labelCol="_label", weightCol="weight",
                             maxIter=max_iter, regParam=1.0 / (c * total_weight), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, tol=1e-6)
-    model = lr.fit(fit_rows)
-    fit_rows.unpersist()
-    return _score(model, _fit_input(test, features))
+    return _score(lr.fit(fit_rows), _fit_input(test, features))
 
 
 def fit_forest(train: DataFrame, features: str = "features", trees: int = 200, depth: int = 8,
@@ -205,9 +212,7 @@ def fit_forest(train: DataFrame, features: str = "features", trees: int = 200, d
                                 numTrees=trees, maxDepth=depth, seed=seed, maxBins=max_bins,
                                 featureSubsetStrategy="sqrt", impurity="gini",
                                 maxMemoryInMB=1024, cacheNodeIds=True)
-    model = rf.fit(fit_rows)
-    fit_rows.unpersist()
-    return model
+    return rf.fit(fit_rows)
 
 
 def churn_forest(train: DataFrame, test: DataFrame, features: str = "features", model=None) -> DataFrame:

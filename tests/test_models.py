@@ -97,3 +97,13 @@ def test_logistic_fit_runs_in_few_partitions(spark, monkeypatch):
                                        "array(double(id % 7)) AS scaled").repartition(64)
     assert churn.churn_logistic(rows, rows).count() == 400
     assert seen[0] <= spark.sparkContext.defaultParallelism
+
+
+def test_fit_rows_leave_out_the_joins_before_them(spark):
+    weights = spark.range(400).selectExpr("id AS user_id", "1.0D + id AS weight")
+    train = spark.range(400).selectExpr("id AS user_id", "int(id % 2) AS churned", "array(double(id)) AS scaled").join(
+        weights, "user_id").repartition(5)
+    rows = churn._fit_rows(train, "scaled")
+    assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.rdd.getNumPartitions() == 5
+    assert sorted((r._vec[0], r._label, r.weight) for r in rows.collect()) == [(i, i % 2, i + 1) for i in range(400)]
